@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast without a shuffle. Property and room dimensions of
+# a large portfolio stay far below this; beyond it the join stays a shuffle join.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only after proving it has at most `max_rows` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
+    bound is exceeded. Larger inputs are returned unchanged and join by shuffle
+    (AQE may still broadcast them if their runtime size turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
