@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.plans import calendar, occupancy, rooms, staging
-from nightledger.sources.tables import Exports, load_exports
+from nightledger.plans import bookings, calendar, delta, facts, occupancy, quality, rooms, staging
+from nightledger.sources import export_lines
+from nightledger.sources.tables import Exports, load_export_lines, load_exports
 
 
 class Staged:
@@ -139,3 +140,196 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sampled_occupancy_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.2) -> DataFrame:
     return occupancy.sampled_occupancy_estimate(*staged(spark, source_dir).psr, fraction=fraction)
+
+
+# Booking facts ----------------------------------------------------------------------------------
+
+
+def tenancy_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = staged(spark, source_dir)
+    return facts.tenancy_facts(s.tenancies, s.rooms, s.properties)
+
+
+def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = staged(spark, source_dir)
+    return occupancy.daily_occupancy(s.properties, s.tenancies)
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+
+def tenancy_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.tenancy_overlaps(staged(spark, source_dir).tenancies)
+
+
+def audit_cancelled_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_cancelled_overlaps(staged(spark, source_dir).tenancies)
+
+
+def audit_deleted_in_lease(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_deleted_in_lease(staged(spark, source_dir).properties)
+
+
+def audit_stays_past_deletion(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = staged(spark, source_dir)
+    return quality.audit_stays_past_deletion(s.tenancies, s.rooms, s.properties)
+
+
+def audit_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.audit_date_formats(e.properties, e.rooms, e.tenancies)
+
+
+def strict_date_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.strict_date_report(e.properties, e.rooms, e.tenancies)
+
+
+def audit_orphan_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.audit_orphan_bookings(e.tenancies, e.rooms)
+
+
+def audit_orphan_rooms(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.audit_orphan_rooms(e.rooms, e.properties, e.tenancies)
+
+
+def audit_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.audit_duplicate_ids(e.properties, e.rooms, e.tenancies)
+
+
+def audit_shared_property_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_shared_property_names(staged(spark, source_dir).properties)
+
+
+def audit_rooms_without_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = staged(spark, source_dir)
+    return quality.audit_rooms_without_availability(s.rooms, s.properties)
+
+
+def audit_stays_without_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_stays_without_nights(load_exports(spark, source_dir).tenancies)
+
+
+def audit_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_status_values(load_exports(spark, source_dir).tenancies)
+
+
+def double_booked_nights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.double_booked_nights(staged(spark, source_dir).tenancies)
+
+
+def overlap_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.overlap_clusters(staged(spark, source_dir).tenancies)
+
+
+def room_occupied_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.room_occupied_runs(staged(spark, source_dir).tenancies)
+
+
+def room_vacancy_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.room_vacancy_gaps(*staged(spark, source_dir).psr)
+
+
+def rooms_never_occupied(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rooms_never_occupied(*staged(spark, source_dir).psr)
+
+
+def export_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return quality.export_profile(e.properties, e.rooms, e.tenancies)
+
+
+# Bookings and tenants ---------------------------------------------------------------------------
+
+
+def current_tenancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.current_tenancies(load_exports(spark, source_dir).tenancies)
+
+
+def _current_with_dims(spark: SparkSession, source_dir: str):
+    s = staged(spark, source_dir)
+    return bookings.current_tenancies(s.raw.tenancies), s.rooms, s.properties
+
+
+def monthly_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.monthly_cancellation_rate(*_current_with_dims(spark, source_dir))
+
+
+def length_of_stay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.length_of_stay_stats(*_current_with_dims(spark, source_dir))
+
+
+def approx_stay_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.approx_stay_length_quantiles(*_current_with_dims(spark, source_dir))
+
+
+def approx_distinct_tenants_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.approx_distinct_tenants_monthly(*_current_with_dims(spark, source_dir))
+
+
+def arrivals_departures_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.arrivals_departures_daily(*_current_with_dims(spark, source_dir))
+
+
+def room_turnover_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.room_turnover_monthly(current_tenancies(spark, source_dir))
+
+
+def tenant_stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.tenant_stay_summary(current_tenancies(spark, source_dir))
+
+
+def heavy_hitter_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.heavy_hitter_tenants(current_tenancies(spark, source_dir))
+
+
+def continuous_residence_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.continuous_residence_spells(current_tenancies(spark, source_dir))
+
+
+# Delta export -----------------------------------------------------------------------------------
+
+
+def quarantine_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return export_lines.quarantine_export_lines(load_export_lines(spark, source_dir))
+
+
+def infer_export_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return export_lines.infer_export_schema(load_export_lines(spark, source_dir))
+
+
+def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    columns = {"properties": e.properties.columns, "rooms": e.rooms.columns, "tenancies": e.tenancies.columns}
+    return export_lines.normalize_column_names(load_export_lines(spark, source_dir), columns)
+
+
+def current_properties_after_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return delta.current_after_delta(e.properties, load_export_lines(spark, source_dir), "properties")
+
+
+def current_rooms_after_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return delta.current_after_delta(e.rooms, load_export_lines(spark, source_dir), "rooms")
+
+
+def upsert_tenancy_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return delta.current_after_delta(e.tenancies, load_export_lines(spark, source_dir), "tenancies")
+
+
+def tenancy_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = load_exports(spark, source_dir)
+    return delta.tenancy_version_history(e.tenancies, load_export_lines(spark, source_dir))
+
+
+def tenancy_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delta.tenancy_facts_current(load_exports(spark, source_dir), load_export_lines(spark, source_dir))
+
+
+def incremental_monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delta.incremental_monthly_refresh(load_exports(spark, source_dir), load_export_lines(spark, source_dir))

@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.columns import as_col
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+def one_month() -> Column:
+    return F.expr("INTERVAL 1 MONTH")
+
 DAYS_IN_LONGEST_MONTH = 31
 
 
 def months_touched(start, end) -> Column:
     """Array of first days of the months that [start, end) touches (start < end)."""
     s, e = as_col(start), as_col(end)
-    return F.sequence(F.trunc(s, "month"), F.trunc(F.date_sub(e, 1), "month"), ONE_MONTH)
+    return F.sequence(F.trunc(s, "month"), F.trunc(F.date_sub(e, 1), "month"), one_month())
 
 
 def month_pieces(df: DataFrame, start: str, end: str, month: str = "month") -> DataFrame:

@@ -44,7 +44,10 @@ NAME = ("property_name",)
 
 
 def live_stays(stg_tenancies: DataFrame) -> DataFrame:
-    """Bookings that occupy nights: a room id, not cancelled, check-in before check-out."""
+    """Bookings that occupy nights: a room id, not cancelled, check-in before check-out.
+
+    Returns (room_id, stay_start, stay_end).
+    """
     return stg_tenancies.where(
         F.col("room_id").isNotNull()
         & ~is_cancelled(F.col("status"))
@@ -67,9 +70,10 @@ def available_room_months(
     lifecycle: DataFrame, keys: Sequence[str], lo: Column | None = None, hi: Column | None = None
 ) -> DataFrame:
     """(room_id, keys..., month, avail_mask) per lifecycle row and month it can be let."""
-    iv = availability_intervals(lifecycle).select("room_id", *keys, "avail_start", "avail_end")
+    bounds = [c for c in ("lo", "hi") if c in lifecycle.columns]
+    iv = availability_intervals(lifecycle).select("room_id", *keys, "avail_start", "avail_end", *bounds)
     iv = clip(iv, "avail_start", "avail_end", lo, hi)
-    return with_month_masks(iv, "avail_start", "avail_end", "avail_mask").drop("avail_start", "avail_end")
+    return with_month_masks(iv, "avail_start", "avail_end", "avail_mask").drop("avail_start", "avail_end", *bounds)
 
 
 def room_month_occupancy(available: DataFrame, occupied: DataFrame) -> DataFrame:
@@ -421,3 +425,18 @@ def sampled_occupancy_estimate(
         (F.col("o") / F.lit(fraction)).alias("est_occupied_room_days"),
         (F.col("o") / F.col("a")).alias("occupancy_rate"),
     )
+
+
+def daily_occupancy(stg_properties: DataFrame, stg_tenancies: DataFrame) -> DataFrame:
+    """Distinct (date, room_id) nights covered by a live booking, inside the lease calendar.
+
+    Nights come from the OR-ed month masks, so overlapping and repeated stays
+    are already collapsed before any row is expanded to a day.
+    """
+    from nightledger.plans.calendar import lease_bounds
+    from nightledger.operators.intervals import mask_to_dates
+
+    bounds = F.broadcast(lease_bounds(stg_properties).where(F.col("lo").isNotNull() & F.col("hi").isNotNull()))
+    stays = live_stays(stg_tenancies).crossJoin(bounds)
+    masks = occupied_room_months(stays, F.col("lo"), F.date_add(F.col("hi"), 1))
+    return masks.select(F.explode(mask_to_dates("month", "occupied_mask")).alias("date"), "room_id")

@@ -75,14 +75,19 @@ def stage_rooms(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def stage_tenancies(raw: DataFrame, strict: bool = False) -> DataFrame:
+def tenancy_columns(strict: bool = False) -> dict:
+    """Staged booking columns as expressions over raw tenancy columns, in output order."""
     dates = {staged: _date(r, staged, "tenancy_export", strict) for r, staged in TENANCY_DATE_COLUMNS}
-    return raw.select(
-        F.col("_id").alias("id"),
-        F.col("roomId").alias("room_id"),
-        F.col("tenant_id"),
-        dates["check_in_date"],
-        dates["check_out_date"],
-        normalized_status("status").alias("status"),
-        dates["updated_at"],
-    )
+    return {
+        "id": F.col("_id"),
+        "room_id": F.col("roomId"),
+        "tenant_id": F.col("tenant_id"),
+        "check_in_date": dates["check_in_date"],
+        "check_out_date": dates["check_out_date"],
+        "status": normalized_status("status"),
+        "updated_at": dates["updated_at"],
+    }
+
+
+def stage_tenancies(raw: DataFrame, strict: bool = False) -> DataFrame:
+    return raw.select(*[c.alias(name) for name, c in tenancy_columns(strict).items()])
