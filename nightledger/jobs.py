@@ -333,3 +333,16 @@ def tenancy_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return delta.incremental_monthly_refresh(load_exports(spark, source_dir), load_export_lines(spark, source_dir))
+
+
+def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write booking facts partitioned by check-in month and read everything written back.
+
+    `target` defaults to a fresh folder under the session's checkpoint folder.
+    """
+    from nightledger.session import scratch_path
+
+    path = target or scratch_path(spark, "partitioned_facts_export")
+    s = staged(spark, source_dir)
+    facts.write_partitioned_facts(facts.tenancy_facts(s.tenancies, s.rooms, s.properties), path)
+    return facts.read_partitioned_facts(spark, path)
