@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 # a large portfolio stay far below this; beyond it the join stays a shuffle join.
 MAX_BROADCAST_ROWS = 2_000_000
 
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark `df` for broadcast only after proving it has at most `max_rows` rows.
 
     The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is exceeded. Larger inputs are returned unchanged and join by shuffle
-    (AQE may still broadcast them if their runtime size turns out small).
+    bound is exceeded, once per distinct plan in a session. Larger inputs are
+    returned unchanged and join by shuffle (AQE may still broadcast them if
+    their runtime size turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash())
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
