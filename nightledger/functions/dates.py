@@ -55,14 +55,17 @@ def instant_micros(c) -> Column:
         + c.substr(15, 2).cast("long") * 60
         + c.substr(18, 2).cast("long")
     )
-    fraction = F.regexp_extract(c, r"^.{19}\.(\d+)", 1)
+    # The shape is already checked, so plain substrings locate the optional parts.
+    fraction = F.when(c.substr(20, 1) == ".", F.regexp_extract(c.substr(21, 12), r"^(\d+)", 1)).otherwise(
+        F.lit("")
+    )
     fraction_micros = F.when(
         fraction != "", F.rpad(fraction.substr(1, 6), 6, "0").cast("long")
     ).otherwise(F.lit(0))
-    has_offset = F.length(c) > 19
-    offset_text = F.regexp_extract(c, r"([+-]\d{2}:\d{2})$", 1)
+    offset_text = F.substring(c, -6, 6)
+    has_offset = (F.length(c) > 19) & offset_text.substr(1, 1).isin("+", "-")
     offset_minutes = F.when(
-        has_offset & (offset_text != ""),
+        has_offset,
         (offset_text.substr(2, 2).cast("long") * 60 + offset_text.substr(5, 2).cast("long"))
         * F.when(offset_text.startswith("-"), F.lit(-1)).otherwise(F.lit(1)),
     ).otherwise(F.lit(0))
