@@ -346,3 +346,43 @@ def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str |
     s = staged(spark, source_dir)
     facts.write_partitioned_facts(facts.tenancy_facts(s.tenancies, s.rooms, s.properties), path)
     return facts.read_partitioned_facts(spark, path)
+
+
+# Models -----------------------------------------------------------------------------------------
+
+
+def cancellation_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on bookings checking in before 2026, store the model, score the later bookings."""
+    from nightledger.plans import models
+    from nightledger.session import scratch_path
+
+    current, rooms_, props = _current_with_dims(spark, source_dir)
+    path = model_path or scratch_path(spark, "cancellation_model")
+    return models.cancellation_model(current, rooms_, props, path)
+
+
+def occupancy_forecast(
+    spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2026, 12, 1), horizon: int = 6
+) -> DataFrame:
+    from nightledger.plans import models
+
+    return models.occupancy_forecast(monthly_occupancy(spark, source_dir), as_of, horizon)
+
+
+def booking_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from nightledger.plans import models
+
+    s = staged(spark, source_dir)
+    return models.booking_anomaly_scores(s.tenancies, s.rooms, s.properties)
+
+
+def tenant_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from nightledger.plans import models
+
+    return models.tenant_segments(*_current_with_dims(spark, source_dir))
+
+
+def tenant_property_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from nightledger.plans import models
+
+    return models.tenant_property_components(*_current_with_dims(spark, source_dir))
