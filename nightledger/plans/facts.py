@@ -64,12 +64,13 @@ def with_check_in_month(facts: DataFrame) -> DataFrame:
 def write_partitioned_facts(facts: DataFrame, path: str) -> None:
     """Write facts as a folder partitioned by check-in month, replacing its content.
 
-    Rows are clustered by the partition column first so each task writes few
-    files per month; NULL months land in their own default partition.
+    Rows are rebalanced by the partition column first (AQE splits a month too
+    large for one task and merges small ones), so each task writes few files
+    per month; NULL months land in their own default partition.
     """
     out = with_check_in_month(facts)
     (
-        out.repartition("check_in_month")
+        out.hint("rebalance", "check_in_month")
         .write.mode("overwrite")
         .partitionBy("check_in_month")
         .parquet(path)

@@ -287,9 +287,9 @@ def overlap_clusters(stg_tenancies: DataFrame) -> DataFrame:
     stays (check-in before check-out) are merged per room into runs of strictly
     overlapping stays: all ids of a run are connected. Empty and inverted stays
     never overlap each other and attach to the runs of the normal stays they
-    overlap (found with the bucketed pair join). Ids with several rows can
-    bridge runs, so components are taken over the small (id, run) graph, whose
-    diameter is the length of such bridge chains.
+    overlap (found with the bucketed pair join). Ids with rows in several runs
+    bridge those runs; components are taken over the graph of bridged runs,
+    whose diameter is the length of such bridge chains.
     """
     rows = stg_tenancies.where(
         F.col("room_id").isNotNull() & F.col("check_in_date").isNotNull() & F.col("check_out_date").isNotNull()
@@ -322,13 +322,26 @@ def overlap_clusters(stg_tenancies: DataFrame) -> DataFrame:
         id_node(F.col("a_room_id"), F.col("a_id")).alias("src"),
         run_node(F.col("a_room_id"), F.col("run_start")).alias("dst"),
     )
-    edges = normal_edges.unionByName(degenerate_edges).distinct()
-    labels = connected_components(edges)
-    ids = labels.where(F.col("node.kind") == 0)
-    clusters = ids.groupBy("label").agg(
+    id_runs = normal_edges.unionByName(degenerate_edges).distinct()
+    # Most ids sit in one run; only ids with rows in several runs bridge them, so
+    # label propagation runs over the (usually tiny) graph of bridged runs only.
+    per_id = id_runs.groupBy("src").agg(F.min("dst").alias("anchor"), F.count(F.lit(1)).alias("n_runs"))
+    bridges = (
+        id_runs.join(per_id.where(F.col("n_runs") > 1), "src")
+        .where(F.col("dst") != F.col("anchor"))
+        .select(F.col("anchor").alias("src"), "dst")
+    )
+    if bridges.limit(1).count() == 0:
+        ids = per_id.select(F.col("src").alias("node"), F.col("anchor").alias("component"))
+    else:
+        run_labels = connected_components(bridges)
+        ids = per_id.join(run_labels, per_id["anchor"] == run_labels["node"], "left").select(
+            per_id["src"].alias("node"), F.coalesce(run_labels["label"], per_id["anchor"]).alias("component")
+        )
+    clusters = ids.groupBy("component").agg(
         F.min("node.key").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     ).where(F.col("cluster_size") >= 2)
-    return ids.join(clusters, "label").select(
+    return ids.join(clusters, "component").select(
         F.col("node.room_id").alias("room_id"),
         F.col("node.key").alias("id"),
         "cluster_id",
@@ -336,37 +349,6 @@ def overlap_clusters(stg_tenancies: DataFrame) -> DataFrame:
     )
 
 
-def room_occupied_runs(stg_tenancies: DataFrame) -> DataFrame:
-    """Live stays per room merged into maximal runs of consecutive occupied nights (touching runs merge)."""
-    stays = live_stays(stg_tenancies)
-    merged = merge_runs(stays, ["room_id"], "stay_start", "stay_end", touching=True, count_col="n")
-    runs = merged.groupBy("room_id", "run_start").agg(
-        F.max("stay_end").alias("run_end"), F.sum("n").alias("bookings")
-    )
-    return runs.select(
-        "room_id",
-        "run_start",
-        "run_end",
-        F.datediff("run_end", "run_start").cast("long").alias("nights"),
-        F.col("bookings").cast("long"),
-    )
-
-
-def _room_day_masks(stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame) -> DataFrame:
-    """Per (room_id, month): union of available days and union of occupied nights."""
-    lifecycle = room_lifecycle(stg_rooms, stg_properties)
-    iv = availability_intervals(lifecycle).select("room_id", "avail_start", "avail_end")
-    avail = with_month_masks(iv, "avail_start", "avail_end", "m").groupBy("room_id", "month").agg(
-        F.bit_or("m").alias("avail_mask")
-    )
-    occ = with_month_masks(live_stays(stg_tenancies), "stay_start", "stay_end", "m").groupBy(
-        "room_id", "month"
-    ).agg(F.bit_or("m").alias("occupied_mask"))
-    return avail.join(occ, ["room_id", "month"], "left").withColumn(
-        "occupied_mask", F.coalesce(F.col("occupied_mask"), F.lit(0))
-    )
-
-
 def _bit(mask, d):
     """True when day offset `d` (a Column) is set in `mask`."""
     return mask.bitwiseAND(F.pow(F.lit(2.0), d).cast("long")) != 0
