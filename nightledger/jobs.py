@@ -307,19 +307,31 @@ def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_lines.normalize_column_names(load_export_lines(spark, source_dir), columns)
 
 
-def current_properties_after_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+def _current_after_delta_job(spark: SparkSession, source_dir: str, collection: str, table: str | None) -> DataFrame:
+    """Current state after the delta. With a table path (or a session checkpoint folder to hold
+    one), the base export is stored and the delta merged into it in place; otherwise computed directly."""
+    from nightledger.session import checkpoint_dir, scratch_path
+
     e = load_exports(spark, source_dir)
-    return delta.current_after_delta(e.properties, load_export_lines(spark, source_dir), "properties")
+    base = {"properties": e.properties, "rooms": e.rooms, "tenancies": e.tenancies}[collection]
+    lines = load_export_lines(spark, source_dir)
+    if table is None and checkpoint_dir(spark):
+        table = scratch_path(spark, f"current_{collection}")
+    if table is None:
+        return delta.current_after_delta(base, lines, collection)
+    return delta.current_after_delta_stored(spark, table, base, lines, collection)
 
 
-def current_rooms_after_delta(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = load_exports(spark, source_dir)
-    return delta.current_after_delta(e.rooms, load_export_lines(spark, source_dir), "rooms")
+def current_properties_after_delta(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return _current_after_delta_job(spark, source_dir, "properties", table)
 
 
-def upsert_tenancy_delta(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = load_exports(spark, source_dir)
-    return delta.current_after_delta(e.tenancies, load_export_lines(spark, source_dir), "tenancies")
+def current_rooms_after_delta(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return _current_after_delta_job(spark, source_dir, "rooms", table)
+
+
+def upsert_tenancy_delta(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    return _current_after_delta_job(spark, source_dir, "tenancies", table)
 
 
 def tenancy_version_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -194,3 +194,48 @@ def incremental_monthly_refresh(exports, lines: DataFrame) -> DataFrame:
     after = post_delta_inputs(exports, lines)
     previous = monthly_occupancy(*before)
     return refresh_monthly_mart(previous, before, after)
+
+
+# Stored current-state tables -----------------------------------------------------------------------
+
+
+def state_columns(collection: str) -> list[str]:
+    return [*COLLECTION_FIELDS[collection], "instant", "source", "line_id"]
+
+
+def base_versions(base: DataFrame, collection: str) -> DataFrame:
+    return base.select(
+        *COLLECTION_FIELDS[collection],
+        instant_micros("updatedAt").alias("instant"),
+        F.lit(0).alias("source"),
+        F.lit(None).cast("long").alias("line_id"),
+    )
+
+
+def delta_versions(lines: DataFrame, collection: str) -> DataFrame:
+    return delta_records(lines, collection).select(
+        *COLLECTION_FIELDS[collection], "instant", F.lit(1).alias("source"), F.col("line_id")
+    )
+
+
+def merge_versions(spark, path: str, rows: DataFrame, collection: str) -> None:
+    """Merge version rows into the stored current table of `collection`, in place."""
+    from nightledger.operators.upsert import merge_latest
+
+    merge_latest(spark, path, rows, "_id", ordering(collection), state_columns(collection))
+
+
+def stored_raw(spark, path: str, collection: str) -> DataFrame:
+    return spark.read.parquet(path).select(*COLLECTION_FIELDS[collection])
+
+
+def stored_current(spark, path: str, collection: str) -> DataFrame:
+    """The stored current table, staged."""
+    return STAGE[collection](stored_raw(spark, path, collection))
+
+
+def current_after_delta_stored(spark, path: str, base: DataFrame, lines: DataFrame, collection: str) -> DataFrame:
+    """Seed the stored current table from the base export, merge the delta lines in place, read it back."""
+    merge_versions(spark, path, base_versions(base, collection), collection)
+    merge_versions(spark, path, delta_versions(lines, collection), collection)
+    return stored_current(spark, path, collection)

@@ -113,3 +113,21 @@ def test_partitioned_facts_rerun_replaces(spark):
         "check_in_month=2030-01-01",
         "check_in_month=__HIVE_DEFAULT_PARTITION__",
     ]
+
+
+def test_stored_merge_equals_direct_and_is_idempotent(spark):
+    from collections import Counter
+
+    from conftest import data_dir
+    from nightledger.plans import delta
+    from nightledger.sources.tables import load_export_lines, load_exports
+
+    folder = data_dir("sf0.001")
+    e, lines = load_exports(spark, folder), load_export_lines(spark, folder)
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/current_rooms"
+    stored = Counter(tuple(r) for r in delta.current_after_delta_stored(spark, table, e.rooms, lines, "rooms").collect())
+    direct = Counter(tuple(r) for r in delta.current_after_delta(e.rooms, lines, "rooms").collect())
+    assert stored == direct
+    delta.merge_versions(spark, table, delta.delta_versions(lines, "rooms"), "rooms")
+    again = Counter(tuple(r) for r in delta.stored_current(spark, table, "rooms").collect())
+    assert again == direct
