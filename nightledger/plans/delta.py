@@ -163,15 +163,14 @@ def affected_property_months(before, after) -> DataFrame:
     return out.distinct()
 
 
-def refresh_monthly_mart(previous: DataFrame, before, after) -> DataFrame:
-    """The monthly mart for `after`, recomputing only the groups the change can affect.
+def recompute_groups(previous: DataFrame, affected: DataFrame, after) -> DataFrame:
+    """`previous` with the `affected` (property_name, month) groups recomputed from `after`.
 
     Rooms of affected property names and their bookings are the only input
     rows read for recomputation; every other row of `previous` is kept as is.
     """
     from nightledger.plans.occupancy import NAME, monthly_counts, occupancy_room_months
 
-    affected = affected_property_months(before, after)
     props, rooms_, stays_ = after
     names = affected.select("property_name").distinct()
     keep_props = props.join(names, "property_name", "left_semi")
@@ -184,6 +183,11 @@ def refresh_monthly_mart(previous: DataFrame, before, after) -> DataFrame:
     return kept.unionByName(recomputed)
 
 
+def refresh_monthly_mart(previous: DataFrame, before, after) -> DataFrame:
+    """The monthly mart for `after`, recomputing only the groups the change can affect."""
+    return recompute_groups(previous, affected_property_months(before, after), after)
+
+
 def incremental_monthly_refresh(exports, lines: DataFrame) -> DataFrame:
     """Monthly mart after the delta, built by refreshing the mart of the base exports."""
     before = (

@@ -172,7 +172,6 @@ def stream_current_tenancies(spark: SparkSession, source: str, out_root: str, ch
 
 # Monthly occupancy -------------------------------------------------------------------------------
 
-LINE_LOG_SCHEMA = EXPORT_LINES_SCHEMA
 
 MART_SCHEMA = StructType(
     [
@@ -188,44 +187,80 @@ MART_SCHEMA = StructType(
 def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root: str, checkpoint: str) -> DataFrame:
     """Keep the monthly occupancy mart current as export lines stream in.
 
-    Each micro-batch logs its lines, rebuilds the post-delta state (bookings
-    and rooms merged as in the batch jobs) and refreshes only the property
-    months that the batch's changes can affect, starting from the previous
-    batch's mart. The mart after the last batch equals a full rebuild on all
-    lines, however the lines were split into batches.
+    State is two current-state tables (bookings, rooms) stored in id buckets
+    and merged in place per micro-batch (:mod:`nightledger.operators.upsert`).
+    For each batch, the rows of the ids it touches are snapshotted before the
+    merge, the merge is applied, and only the property months those changes
+    can affect are recomputed on top of the previous batch's mart. A replayed
+    batch reuses its snapshot and skips work already committed, so the mart
+    after the last batch equals a full rebuild, however the lines were split.
     """
-    from nightledger.plans.delta import post_delta_inputs, refresh_monthly_mart
+    from nightledger.plans.delta import (
+        affected_property_months,
+        base_versions,
+        delta_versions,
+        merge_versions,
+        recompute_groups,
+        stored_raw,
+    )
     from nightledger.plans.occupancy import monthly_occupancy
 
-    raw_state = (
-        staging.stage_properties(exports.properties),
-        staging.stage_rooms(exports.rooms),
-        staging.stage_tenancies(exports.tenancies),
-    )
-    log_root, mart_root = f"{out_root}/lines", f"{out_root}/mart"
+    state_t, state_r = f"{out_root}/current/tenancies", f"{out_root}/current/rooms"
+    snap_t, snap_r, mart_root = f"{out_root}/before/tenancies", f"{out_root}/before/rooms", f"{out_root}/mart"
+    props = staging.stage_properties(exports.properties)
+
+    def current(path: str, collection: str) -> DataFrame:
+        return stored_raw(spark, path, collection)
 
-    def state_upto(batch_id: int):
-        lines = read_batches(spark, log_root, LINE_LOG_SCHEMA, upto=batch_id).drop("batch_id")
-        return post_delta_inputs(exports, lines)
+    if -1 not in committed_batches(spark, mart_root):
+        merge_versions(spark, state_t, base_versions(exports.tenancies, "tenancies"), "tenancies")
+        merge_versions(spark, state_r, base_versions(exports.rooms, "rooms"), "rooms")
+        seed = monthly_occupancy(
+            props, staging.stage_rooms(current(state_r, "rooms")), staging.stage_tenancies(current(state_t, "tenancies"))
+        )
+        write_batch(seed, mart_root, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_root, batch_id)
-        earlier = [b for b in committed_batches(spark, mart_root) if b < batch_id]
-        if earlier:
-            previous = read_batches(spark, mart_root, MART_SCHEMA, upto=earlier[-1]).where(
-                F.col("batch_id") == earlier[-1]
-            ).drop("batch_id")
-            before = state_upto(earlier[-1])
-        else:
-            previous = monthly_occupancy(*raw_state)
-            before = raw_state
-        after = state_upto(batch_id)
-        write_batch(refresh_monthly_mart(previous, before, after), mart_root, batch_id)
+        done = committed_batches(spark, mart_root)
+        if batch_id in done:
+            return
+        previous_id = max(b for b in done if b < batch_id)
+        t_rows = delta_versions(batch, "tenancies").persist()
+        r_rows = delta_versions(batch, "rooms").persist()
+        touched_t = t_rows.select("_id").distinct()
+        touched_r = r_rows.select("_id").distinct()
+        if batch_id not in committed_batches(spark, snap_t):
+            write_batch(current(state_t, "tenancies").join(touched_t, "_id", "left_semi"), snap_t, batch_id)
+        if batch_id not in committed_batches(spark, snap_r):
+            write_batch(current(state_r, "rooms").join(touched_r, "_id", "left_semi"), snap_r, batch_id)
+        merge_versions(spark, state_t, t_rows, "tenancies")
+        merge_versions(spark, state_r, r_rows, "rooms")
+        t_fields, r_fields = list(COLLECTION_FIELDS["tenancies"]), list(COLLECTION_FIELDS["rooms"])
+        before_t = read_batches(spark, snap_t, _string_schema(t_fields), upto=batch_id).where(
+            F.col("batch_id") == batch_id
+        ).drop("batch_id")
+        before_r = read_batches(spark, snap_r, _string_schema(r_fields), upto=batch_id).where(
+            F.col("batch_id") == batch_id
+        ).drop("batch_id")
+        rooms_after = current(state_r, "rooms")
+        rooms_before = rooms_after.join(touched_r, "_id", "left_anti").unionByName(before_r)
+        after_t = current(state_t, "tenancies").join(touched_t, "_id", "left_semi")
+        affected = affected_property_months(
+            (props, staging.stage_rooms(rooms_before), staging.stage_tenancies(before_t)),
+            (props, staging.stage_rooms(rooms_after), staging.stage_tenancies(after_t)),
+        )
+        previous = read_batches(spark, mart_root, MART_SCHEMA, upto=previous_id).where(
+            F.col("batch_id") == previous_id
+        ).drop("batch_id")
+        full_after = (props, staging.stage_rooms(rooms_after), staging.stage_tenancies(current(state_t, "tenancies")))
+        write_batch(recompute_groups(previous, affected, full_after), mart_root, batch_id)
+        t_rows.unpersist()
+        r_rows.unpersist()
 
     _drain(export_lines_stream(spark, source), handle, checkpoint)
-    done = committed_batches(spark, mart_root)
-    if not done:
-        return monthly_occupancy(*raw_state)
-    return read_batches(spark, mart_root, MART_SCHEMA, upto=done[-1]).where(F.col("batch_id") == done[-1]).drop(
-        "batch_id"
-    )
+    last = committed_batches(spark, mart_root)[-1]
+    return read_batches(spark, mart_root, MART_SCHEMA, upto=last).where(F.col("batch_id") == last).drop("batch_id")
+
+
+def _string_schema(fields) -> StructType:
+    return StructType([StructField(f, StringType(), True) for f in fields])
