@@ -49,20 +49,40 @@ def merge_latest(
     ordering: Sequence[Column],
     columns: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
+    previous: DataFrame | None = None,
 ) -> None:
-    """Upsert `updates` into the table at `path`: per key the greatest `ordering` wins."""
+    """Upsert `updates` into the table at `path`: per key the greatest `ordering` wins.
+
+    `previous`, when given, holds the touched buckets' rows as they were before
+    this merge (a committed snapshot), and is used instead of the live table,
+    so a replayed merge gives the same result even if an earlier attempt was
+    interrupted while replacing bucket folders.
+    """
     upd = updates.select(*columns).withColumn("bucket", bucket_of(key, buckets))
-    touched = sorted(r["bucket"] for r in upd.select("bucket").distinct().collect())
+    touched = touched_buckets(upd)
     if not touched:
         return
-    if _exists(spark, path):
-        old = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*columns, "bucket")
-        both = old.unionByName(upd)
+    if previous is not None:
+        both = previous.select(*columns, "bucket").unionByName(upd)
+    elif _exists(spark, path):
+        both = read_buckets(spark, path, touched).select(*columns, "bucket").unionByName(upd)
     else:
         both = upd
     merged = latest_by(both, key, ordering, [*columns, "bucket"]).select(*columns, "bucket")
     _write(cut_lineage(merged), path)
 
 
+def touched_buckets(df_with_bucket: DataFrame) -> list[int]:
+    """Distinct buckets of a frame (at most `buckets` values, so collecting them is bounded)."""
+    return sorted(r["bucket"] for r in df_with_bucket.select("bucket").distinct().collect())
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: Sequence[int]) -> DataFrame:
+    """Rows of the given bucket partitions only (partition pruning)."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("bucket").isin(list(buckets)))
+
+
 def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)

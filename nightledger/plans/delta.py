@@ -222,11 +222,11 @@ def delta_versions(lines: DataFrame, collection: str) -> DataFrame:
     )
 
 
-def merge_versions(spark, path: str, rows: DataFrame, collection: str) -> None:
+def merge_versions(spark, path: str, rows: DataFrame, collection: str, previous: DataFrame | None = None) -> None:
     """Merge version rows into the stored current table of `collection`, in place."""
     from nightledger.operators.upsert import merge_latest
 
-    merge_latest(spark, path, rows, "_id", ordering(collection), state_columns(collection))
+    merge_latest(spark, path, rows, "_id", ordering(collection), state_columns(collection), previous=previous)
 
 
 def stored_raw(spark, path: str, collection: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from nightledger.functions.text import snake_case_name
 from nightledger.operators.latest import latest_by
@@ -195,12 +195,14 @@ def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root
     batch reuses its snapshot and skips work already committed, so the mart
     after the last batch equals a full rebuild, however the lines were split.
     """
+    from nightledger.operators.upsert import DEFAULT_BUCKETS, bucket_of, read_buckets, touched_buckets
     from nightledger.plans.delta import (
         affected_property_months,
         base_versions,
         delta_versions,
         merge_versions,
         recompute_groups,
+        state_columns,
         stored_raw,
     )
     from nightledger.plans.occupancy import monthly_occupancy
@@ -229,19 +231,22 @@ def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root
         r_rows = delta_versions(batch, "rooms").persist()
         touched_t = t_rows.select("_id").distinct()
         touched_r = r_rows.select("_id").distinct()
-        if batch_id not in committed_batches(spark, snap_t):
-            write_batch(current(state_t, "tenancies").join(touched_t, "_id", "left_semi"), snap_t, batch_id)
-        if batch_id not in committed_batches(spark, snap_r):
-            write_batch(current(state_r, "rooms").join(touched_r, "_id", "left_semi"), snap_r, batch_id)
-        merge_versions(spark, state_t, t_rows, "tenancies")
-        merge_versions(spark, state_r, r_rows, "rooms")
+        pre = {}
+        for name, rows, state, snap in (("tenancies", t_rows, state_t, snap_t), ("rooms", r_rows, state_r, snap_r)):
+            # Snapshot the touched buckets before merging: the merge and any replay of it read this copy.
+            if batch_id not in committed_batches(spark, snap):
+                buckets = touched_buckets(rows.withColumn("bucket", bucket_of("_id", DEFAULT_BUCKETS)))
+                old = read_buckets(spark, state, buckets) if buckets else None
+                if old is None:
+                    old = spark.createDataFrame([], _state_schema(name))
+                write_batch(old.select(*state_columns(name), "bucket"), snap, batch_id)
+            pre[name] = read_batches(spark, snap, _state_schema(name), upto=batch_id).where(
+                F.col("batch_id") == batch_id
+            ).drop("batch_id")
+            merge_versions(spark, state, rows, name, previous=pre[name])
         t_fields, r_fields = list(COLLECTION_FIELDS["tenancies"]), list(COLLECTION_FIELDS["rooms"])
-        before_t = read_batches(spark, snap_t, _string_schema(t_fields), upto=batch_id).where(
-            F.col("batch_id") == batch_id
-        ).drop("batch_id")
-        before_r = read_batches(spark, snap_r, _string_schema(r_fields), upto=batch_id).where(
-            F.col("batch_id") == batch_id
-        ).drop("batch_id")
+        before_t = pre["tenancies"].join(touched_t, "_id", "left_semi").select(*t_fields)
+        before_r = pre["rooms"].join(touched_r, "_id", "left_semi").select(*r_fields)
         rooms_after = current(state_r, "rooms")
         rooms_before = rooms_after.join(touched_r, "_id", "left_anti").unionByName(before_r)
         after_t = current(state_t, "tenancies").join(touched_t, "_id", "left_semi")
@@ -262,5 +267,14 @@ def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root
     return read_batches(spark, mart_root, MART_SCHEMA, upto=last).where(F.col("batch_id") == last).drop("batch_id")
 
 
-def _string_schema(fields) -> StructType:
-    return StructType([StructField(f, StringType(), True) for f in fields])
+def _state_schema(collection: str) -> StructType:
+    fields = [StructField(f, StringType(), True) for f in COLLECTION_FIELDS[collection]]
+    return StructType(
+        fields
+        + [
+            StructField("instant", LongType(), True),
+            StructField("source", IntegerType(), True),
+            StructField("line_id", LongType(), True),
+            StructField("bucket", IntegerType(), True),
+        ]
+    )
