@@ -26,8 +26,11 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def _write(df: DataFrame, path: str) -> None:
+    # One writer per bucket keeps one file per bucket; size the bucket count so a
+    # bucket is a few hundred megabytes.
     (
-        df.write.mode("overwrite")
+        df.repartition("bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(path)

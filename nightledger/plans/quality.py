@@ -20,6 +20,7 @@ from nightledger.operators.overlaps import overlap_days, overlap_pairs
 from nightledger.plans.rooms import availability_intervals, room_lifecycle
 from nightledger.plans.occupancy import live_stays
 from nightledger.plans.staging import PROPERTY_DATE_COLUMNS, ROOM_DATE_COLUMNS, TENANCY_DATE_COLUMNS
+from nightledger.session import cut_lineage
 
 OVERLAP_CHECK = "OVERLAPPING TENANCIES"
 
@@ -314,7 +315,9 @@ def overlap_clusters(stg_tenancies: DataFrame) -> DataFrame:
         id_node(F.col("room_id"), F.col("id")).alias("src"),
         run_node(F.col("room_id"), F.col("run_start")).alias("dst"),
     )
-    attached = overlap_pairs(degenerate, normal).join(
+    # Only rooms that have an empty or inverted stay need the pair join.
+    near = normal.join(degenerate.select("room_id").distinct(), "room_id", "left_semi")
+    attached = overlap_pairs(degenerate, near).join(
         runs.select(F.col("room_id").alias("b_room_id"), F.col("check_in_date").alias("b_check_in_date"), "run_start"),
         ["b_room_id", "b_check_in_date"],
     )
@@ -322,7 +325,7 @@ def overlap_clusters(stg_tenancies: DataFrame) -> DataFrame:
         id_node(F.col("a_room_id"), F.col("a_id")).alias("src"),
         run_node(F.col("a_room_id"), F.col("run_start")).alias("dst"),
     )
-    id_runs = normal_edges.unionByName(degenerate_edges).distinct()
+    id_runs = cut_lineage(normal_edges.unionByName(degenerate_edges).distinct())
     # Most ids sit in one run; only ids with rows in several runs bridge them, so
     # label propagation runs over the (usually tiny) graph of bridged runs only.
     per_id = id_runs.groupBy("src").agg(F.min("dst").alias("anchor"), F.count(F.lit(1)).alias("n_runs"))
