@@ -91,5 +91,12 @@ def end_of_day_micros(day) -> Column:
 
 
 def micros_to_timestamp(c) -> Column:
-    """Turn epoch microseconds back into a TIMESTAMP value."""
-    return F.timestamp_micros(as_col(c))
+    """Epoch microseconds as a TIMESTAMP_NTZ holding the UTC wall-clock time.
+
+    Built from the day number and the microsecond of the day, so the value
+    does not depend on the session time zone.
+    """
+    m = as_col(c)
+    day = F.date_from_unix_date(F.floor(m / F.lit(MICROS_PER_DAY)).cast("int"))
+    within = F.pmod(m, F.lit(MICROS_PER_DAY))
+    return F.when(m.isNotNull(), F.timestamp_add("MICROSECOND", within, day.cast("timestamp_ntz")))

@@ -37,6 +37,12 @@ def read_export_jsonl(spark: SparkSession, folder: str, collection: str) -> Data
     )
 
 
+def read_jsonl_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """JSONL with columns inferred from the data: the union of keys over all lines, so a key
+    absent from some lines is still a column. Values are read as text, like the exports."""
+    return spark.read.option("primitivesAsString", "true").option("mode", "FAILFAST").json(folder)
+
+
 def load_raw(spark: SparkSession, jsonl_dir: str, collection: str) -> DataFrame:
     """Raw table of one collection: declared schema, snake_case columns."""
     return snake_case_columns(read_export_jsonl(spark, f"{jsonl_dir.rstrip('/')}/{collection}", collection))

@@ -131,3 +131,13 @@ def test_stored_merge_equals_direct_and_is_idempotent(spark):
     delta.merge_versions(spark, table, delta.delta_versions(lines, "rooms"), "rooms")
     again = Counter(tuple(r) for r in delta.stored_current(spark, table, "rooms").collect())
     assert again == direct
+
+
+def test_inferred_jsonl_has_every_key(spark):
+    from nightledger.sources.jsonl import read_jsonl_inferred
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_jsonl(folder, "rooms", [{"_id": "r_1", "type": "studio"}, {"_id": "r_2", "deletedAt": "2030-01-01", "floor": 3}])
+    df = read_jsonl_inferred(spark, f"{folder}/rooms")
+    assert sorted(df.columns) == ["_id", "deletedAt", "floor", "type"]
+    assert {r._id: r.floor for r in df.collect()} == {"r_1": None, "r_2": "3"}
