@@ -30,16 +30,29 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def accepts_date_text(c) -> Column:
-    """True when the text has the accepted shape and a real calendar day."""
-    c = as_col(c)
-    return c.rlike(DATE_TEXT_PATTERN) & c.substr(1, 10).try_cast("date").isNotNull()
+def _bare_date_shape(c: Column) -> Column:
+    # Ten characters, dashes at 5 and 8, digits at both ends: with a successful
+    # cast this is exactly the bare YYYY-MM-DD form, checked without a regex.
+    return (
+        (F.length(c) == 10)
+        & (c.substr(5, 1) == "-")
+        & (c.substr(8, 1) == "-")
+        & c.substr(1, 1).between("0", "9")
+        & c.substr(10, 1).between("0", "9")
+    )
 
 
 def written_date(c) -> Column:
     """The calendar day written in the text, or NULL when the rule rejects it."""
     c = as_col(c)
-    return F.when(c.rlike(DATE_TEXT_PATTERN), c.substr(1, 10).try_cast("date"))
+    return F.when(_bare_date_shape(c), c.try_cast("date")).when(
+        (F.length(c) > 10) & c.rlike(DATE_TEXT_PATTERN), c.substr(1, 10).try_cast("date")
+    )
+
+
+def accepts_date_text(c) -> Column:
+    """True when the text has the accepted shape and a real calendar day."""
+    return F.coalesce(written_date(c).isNotNull(), F.lit(False))
 
 
 def instant_micros(c) -> Column:

@@ -24,6 +24,12 @@ DATE_CASES = [
     ("2025-05-01 24:00:00", None),
     (" 2025-05-01", None),
     ("2025-05-1 ", None),
+    ("2025-5-01 ", None),
+    ("+025-05-01", None),
+    ("2025-05-0a", None),
+    ("2025-13-01", None),
+    ("2025-05-01T", None),
+    ("2025-05-01 08:15:00Z", dt.date(2025, 5, 1)),
     ("", None),
     (None, None),
 ]
