@@ -398,3 +398,7 @@ def tenant_property_components(spark: SparkSession, source_dir: str) -> DataFram
     from nightledger.plans import models
 
     return models.tenant_property_components(*_current_with_dims(spark, source_dir))
+
+
+def cancelled_nights_resold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return occupancy.cancelled_nights_resold(*staged(spark, source_dir).psr)

@@ -440,3 +440,33 @@ def daily_occupancy(stg_properties: DataFrame, stg_tenancies: DataFrame) -> Data
     stays = live_stays(stg_tenancies).crossJoin(bounds)
     masks = occupied_room_months(stays, F.col("lo"), F.date_add(F.col("hi"), 1))
     return masks.select(F.explode(mask_to_dates("month", "occupied_mask")).alias("date"), "room_id")
+
+
+def cancelled_nights_resold(stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame) -> DataFrame:
+    """Per property name and month: available room-nights held by cancelled bookings, how many of
+    them a live booking still occupies (resold), and how many stayed empty (lost).
+
+    Cancelled stays become month masks OR-ed per (room, month) like live ones,
+    so overlapping cancellations count a night once.
+    """
+    cancelled = stg_tenancies.where(
+        F.col("room_id").isNotNull()
+        & is_cancelled(F.col("status"))
+        & (F.col("check_in_date") < F.col("check_out_date"))
+    ).select("room_id", F.col("check_in_date").alias("stay_start"), F.col("check_out_date").alias("stay_end"))
+    cancelled_masks = occupied_room_months(cancelled).withColumnRenamed("occupied_mask", "cancelled_mask")
+    rm = occupancy_room_months(stg_properties, stg_rooms, stg_tenancies, NAME)
+    joined = rm.join(cancelled_masks, ["room_id", "month"], "inner")
+    held = F.col("avail_mask").bitwiseAND(F.col("cancelled_mask"))
+    agg = joined.groupBy("property_name", "month").agg(
+        F.sum(mask_days(held)).alias("cancelled_nights"),
+        F.sum(mask_days(held.bitwiseAND(F.col("occupied_mask")))).alias("resold_nights"),
+    )
+    return agg.where(F.col("cancelled_nights") > 0).select(
+        "property_name",
+        "month",
+        "cancelled_nights",
+        "resold_nights",
+        (F.col("cancelled_nights") - F.col("resold_nights")).alias("lost_nights"),
+        ratio_half_up("resold_nights", "cancelled_nights").alias("resold_share"),
+    )

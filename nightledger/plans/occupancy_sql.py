@@ -146,3 +146,19 @@ SELECT property_name, date_trunc('month', day)::DATE AS month, count(*)::BIGINT
 FROM marked WHERE day >= DATE '2026-07-01' AND day < DATE '2027-07-01' GROUP BY 1, 2
 """
 
+
+CANCELLED_NIGHTS_RESOLD_SQL = _W + f""",
+cancelled_days AS (
+  SELECT DISTINCT room_id, day FROM (
+    SELECT room_id, unnest(generate_series(check_in_date, check_out_date - INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day
+    FROM stg_tenancies
+    WHERE room_id IS NOT NULL AND status = 'CANCELLED' AND check_in_date < check_out_date
+  )
+),
+held AS (SELECT m.* FROM marked m JOIN cancelled_days c ON c.room_id = m.room_id AND c.day = m.day)
+SELECT property_name, date_trunc('month', day)::DATE AS month, count(*)::BIGINT AS cancelled_nights,
+       count(*) FILTER (WHERE occupied)::BIGINT AS resold_nights,
+       count(*) FILTER (WHERE NOT occupied)::BIGINT AS lost_nights,
+       {_rate("count(*) FILTER (WHERE occupied)", "count(*)")} AS resold_share
+FROM held GROUP BY 1, 2
+"""
