@@ -145,3 +145,70 @@ def test_forecast_beats_flat_history_mean_on_backtest(spark):
     assert all(0.0 <= r.forecast_rate <= 1.0 for r in joined)
     mae = sum(abs(r.forecast_rate - r.rate) for r in joined) / len(joined)
     assert mae < 0.25
+
+
+def test_anomaly_scores_rank_planted_errors_first(spark):
+    from nightledger.plans import models, staging
+
+    rooms_ = spark.createDataFrame(
+        [("r_1", "p_1", "01", "studio", None, None)],
+        "_id string, propertyId string, room_number string, type string, updatedAt string, deletedAt string",
+    )
+    props = spark.createDataFrame(
+        [("p_1", "Oak", "Town", "2030-01-01", "2031-12-31", None, None)],
+        "_id string, name string, city string, lease_start_date string, lease_end_date string, updatedAt string, deletedAt string",
+    )
+    clean = [(f"t_{i}", "r_1", f"u_{i % 3}", f"2030-0{1 + i % 9}-0{1 + i % 8}", f"2030-0{1 + i % 9}-1{i % 9}",
+              "active", None) for i in range(30)]
+    planted = [
+        ("t_inverted", "r_1", "u_0", "2030-05-10", "2030-05-01", "active", None),
+        ("t_nodate", "r_1", "u_0", None, "2030-05-01", "active", None),
+        ("t_ghost", "r_unknown", "u_0", "2030-05-01", "2030-05-03", "active", None),
+    ]
+    tenancies = staging.stage_tenancies(spark.createDataFrame(clean + planted, T_COLS))
+    scores = {
+        r.id: r.anomaly_score
+        for r in models.booking_anomaly_scores(tenancies, staging.stage_rooms(rooms_), staging.stage_properties(props)).collect()
+    }
+    worst_clean = max(v for k, v in scores.items() if k not in {p[0] for p in planted})
+    assert all(scores[p[0]] > worst_clean for p in planted)
+
+
+def test_tenant_segments_assign_each_tenant_once(spark):
+    folder = data_dir("sf0.001")
+    seg = jobs.tenant_segments(spark, folder).collect()
+    ids = [r.tenant_id for r in seg]
+    assert len(ids) == len(set(ids)) and {r.segment for r in seg} <= {0, 1, 2, 3}
+
+
+def test_tenant_property_components_match_union_find(spark):
+    folder = data_dir("sf0.001")
+    from nightledger.plans.bookings import current_tenancies, live_bookings
+    from nightledger.plans.rooms import room_lifecycle
+    from nightledger.plans.staging import stage_properties, stage_rooms
+    from nightledger.sources.tables import load_exports
+
+    e = load_exports(spark, folder)
+    rooms_, props = stage_rooms(e.rooms), stage_properties(e.properties)
+    lc = {(r.room_id, r.property_id) for r in room_lifecycle(rooms_, props).where("property_name is not null").collect()}
+    by_room = {}
+    for room, prop in lc:
+        by_room.setdefault(room, set()).add(prop)
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for b in live_bookings(current_tenancies(e.tenancies)).where("tenant_id is not null").collect():
+        for prop in by_room.get(b.room_id, ()):
+            parent[find(("tenant", b.tenant_id))] = find(("property", prop))
+    sizes = {}
+    for node in list(parent):
+        sizes[find(node)] = sizes.get(find(node), 0) + 1
+    got = jobs.tenant_property_components(spark, folder).collect()
+    assert len(got) == len(parent)
+    for r in got:
+        assert r.tenants + r.properties == sizes[find((r.node_type, r.node_id))]
