@@ -17,6 +17,7 @@ from nightledger.operators.latest import TENANCY_TIE_BREAK, latest_by
 from nightledger.plans import staging
 from nightledger.plans.facts import tenancy_facts
 from nightledger.plans.rooms import room_lifecycle
+from nightledger.session import cut_lineage
 from nightledger.plans.occupancy import monthly_occupancy
 from nightledger.sources.export_lines import delta_records
 from nightledger.sources.schemas import COLLECTION_FIELDS
@@ -195,7 +196,10 @@ def incremental_monthly_refresh(exports, lines: DataFrame) -> DataFrame:
         staging.stage_rooms(exports.rooms),
         staging.stage_tenancies(exports.tenancies),
     )
-    after = post_delta_inputs(exports, lines)
+    props, rooms_, bookings = post_delta_inputs(exports, lines)
+    # The post-delta state is read by change detection and by recomputation;
+    # materialise it once instead of re-deriving it from the lines each time.
+    after = (props, cut_lineage(rooms_), cut_lineage(bookings))
     previous = monthly_occupancy(*before)
     return refresh_monthly_mart(previous, before, after)
 
