@@ -364,12 +364,15 @@ def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str |
 
 
 def cancellation_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Train on bookings checking in before 2026, store the model, score the later bookings."""
+    """Train on bookings checking in before 2026, store the model, score the later bookings.
+
+    The model is stored at `model_path`, else under the session's checkpoint folder when one is set.
+    """
     from nightledger.plans import models
-    from nightledger.session import scratch_path
+    from nightledger.session import checkpoint_dir, scratch_path
 
     current, rooms_, props = _current_with_dims(spark, source_dir)
-    path = model_path or scratch_path(spark, "cancellation_model")
+    path = model_path or (scratch_path(spark, "cancellation_model") if checkpoint_dir(spark) else None)
     return models.cancellation_model(current, rooms_, props, path)
 
 

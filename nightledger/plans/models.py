@@ -76,10 +76,15 @@ def cancellation_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def train_cancellation_model(features: DataFrame, split_day: dt.date, model_path: str) -> PipelineModel:
-    """Fit on bookings checking in before `split_day` and store the fitted pipeline."""
+def train_cancellation_model(features: DataFrame, split_day: dt.date, model_path: str | None) -> PipelineModel:
+    """Fit on bookings checking in before `split_day`; store the fitted pipeline and score with the stored copy.
+
+    Without a path the fitted pipeline is used as is (nothing is stored).
+    """
     train = features.where(F.col("check_in_date") < F.lit(split_day))
     model = cancellation_pipeline().fit(train)
+    if model_path is None:
+        return model
     model.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
@@ -90,7 +95,7 @@ def score_cancellations(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def cancellation_model(
-    current: DataFrame, stg_rooms: DataFrame, stg_properties: DataFrame, model_path: str,
+    current: DataFrame, stg_rooms: DataFrame, stg_properties: DataFrame, model_path: str | None,
     split_day: dt.date = dt.date(2026, 1, 1),
 ) -> DataFrame:
     """Time-split training, stored model, scores for bookings checking in on or after `split_day`."""
