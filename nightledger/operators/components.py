@@ -1,11 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every node starts with its own id as label and takes
-the smallest label among itself and its neighbours, round after round, until
-no label changes. Each round is one join and one aggregation (map-side
-combined); the labels are materialised between rounds so the plan stays
-flat. The number of rounds is the graph's diameter, so callers first shrink
-the graph (for example, interval runs instead of all overlapping pairs).
+Alternates two steps until the edges form stars: every node hands its larger
+neighbours to its smallest neighbour, then its smaller ones. Paths shorten
+geometrically, so a long chain takes a number of rounds that grows with the
+logarithm of its length, not with the length. Each round joins and aggregates
+edges (combined map-side) and is written to the shared checkpoint folder, so
+plans stay flat and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -16,31 +16,35 @@ from pyspark.sql import functions as F
 from nightledger.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node touching an edge; label = smallest node of its component.
 
     `edges` has columns src and dst of one orderable type (atomic or struct).
-    Runs until convergence: the result is exact.
+    Runs until no edge changes: the result is exact.
     """
-    e = edges.select("src", "dst")
-    undirected = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    nodes = undirected.select(F.col("src").alias("node")).distinct()
-    adjacency = undirected.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
-    if checkpoint:
-        adjacency = cut_lineage(adjacency)
-    labels = adjacency.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
-    labels = cut_lineage(labels) if checkpoint else labels
+    e = cut_lineage(edges.select("src", "dst").distinct())
+    nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
+    stars, before = e.where(F.col("src") != F.col("dst")), None
     while True:
-        spread = adjacency.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-        updated = spread.groupBy(F.col("src").alias("node")).agg(F.min("label").alias("label"))
-        updated = cut_lineage(updated) if checkpoint else updated
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
+        stars = cut_lineage(_smaller_to_smallest(_larger_to_smallest(stars)))
+        after = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if after == before:
+            break
+        before = after
+    found = stars.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _larger_to_smallest(edges: DataFrame) -> DataFrame:
+    """Connect each node's larger neighbours to the smallest of its neighbours and itself."""
+    both = edges.union(edges.select("dst", "src"))
+    least = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    linked = both.where(F.col("dst") > F.col("src")).join(least, "src")
+    return linked.select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
+    """Connect each node and its smaller neighbours to the smallest of them; needs src > dst in every edge."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    passed = edges.join(least, "src").where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return passed.union(least.select("src", "low")).distinct()

@@ -3,14 +3,13 @@
 Jobs that write intermediate or final folders, or cut lineage in iterative
 algorithms, use the shared folder the cluster names in ``spark.checkpoint.dir``
 (or set with ``SparkContext.setCheckpointDir``). They never fall back to a
-machine-local temporary folder.
+machine-local temporary folder: without a shared folder they fail clearly.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,16 +35,8 @@ def scratch_path(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` so later plans do not grow with earlier iterations.
-
-    Uses a reliable checkpoint when the session has a checkpoint folder, which
-    survives executor loss; otherwise persists to memory and disk, which Spark
-    recomputes from lineage if an executor is lost.
-    """
-    if checkpoint_dir(df.sparkSession):
-        if not df.sparkSession.sparkContext.getCheckpointDir():
-            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_dir(df.sparkSession))
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Write `df` to the shared checkpoint folder, so later plans stay short and survive lost executors."""
+    folder = require_checkpoint_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
