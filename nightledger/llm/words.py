@@ -55,6 +55,8 @@ class Words(NamedTuple):
     bounds: np.ndarray
     #: One array of hashes for each prefix length asked for; a shorter word is its own prefix.
     prefixes: list[np.ndarray]
+    #: Where each word starts, in bytes from the start of its text.
+    starts: np.ndarray
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -77,7 +79,7 @@ def hash_words(texts: pa.Array, prefix_bytes: tuple[int, ...] = ()) -> Words:
     size = int(offsets[-1] - offsets[0])
     if not size:
         none = np.empty(0, np.uint64)
-        return Words(none, np.zeros(len(texts) + 1, np.int64), [none for _ in prefix_bytes])
+        return Words(none, np.zeros(len(texts) + 1, np.int64), [none for _ in prefix_bytes], np.empty(0, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     edges = offsets - offsets[0]
     gap = _GAP[data]
@@ -87,7 +89,7 @@ def hash_words(texts: pa.Array, prefix_bytes: tuple[int, ...] = ()) -> Words:
     bounds = np.searchsorted(starts, edges)
     if not len(starts):
         none = np.empty(0, np.uint64)
-        return Words(none, bounds, [none for _ in prefix_bytes])
+        return Words(none, bounds, [none for _ in prefix_bytes], starts)
     letters = _LETTER[data] * _power_table(_BASE, size)
     back = _power_table(_INVERSE, size)[starts]
     hashes = mix(np.add.reduceat(letters, starts) * back)
@@ -97,7 +99,7 @@ def hash_words(texts: pa.Array, prefix_bytes: tuple[int, ...] = ()) -> Words:
         following = np.append(starts[1:], size)
         for length in prefix_bytes:
             prefixes.append(mix((sums[np.minimum(starts + length, following)] - sums[starts]) * back))
-    return Words(hashes, bounds, prefixes)
+    return Words(hashes, bounds, prefixes, starts - np.repeat(edges[:-1], np.diff(bounds)))
 
 
 def _after_break(gap: np.ndarray, edges: np.ndarray) -> np.ndarray:
