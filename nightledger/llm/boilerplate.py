@@ -23,7 +23,7 @@ def html_lines(html: Column) -> Column:
     """Visible lines of a page: text between elements that break lines. Null has none."""
     visible = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
     lines = F.split(F.regexp_replace(F.regexp_replace(visible, BREAKS, "\n"), TAGS, ""), "\n+")
-    return F.filter(F.transform(lines, F.trim), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_boilerplate_lines(
