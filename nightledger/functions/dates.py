@@ -23,7 +23,7 @@ from nightledger.functions.columns import as_col
 # Shape of an accepted date or timestamp text.
 DATE_TEXT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -138,7 +138,7 @@ def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return occupancy.mart_reconciliation(*staged(spark, source_dir).psr)
 
 
-def sampled_occupancy_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.2) -> DataFrame:
+def sampled_occupancy_estimate(spark: SparkSession, source_dir: str, fraction: float = 0.01) -> DataFrame:
     return occupancy.sampled_occupancy_estimate(*staged(spark, source_dir).psr, fraction=fraction)
 
 

@@ -18,9 +18,9 @@ def current_tenancies(raw_tenancies: DataFrame) -> DataFrame:
 
 
 def room_names(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
-    """Distinct (room_id, property_name) pairs; rooms without a named property get UNKNOWN."""
+    """Distinct (room_id, property_name) pairs of the rooms that have a named property."""
     lc = room_lifecycle(stg_rooms, stg_properties)
-    return lc.select("room_id", F.coalesce("property_name", F.lit(UNKNOWN)).alias("property_name")).distinct()
+    return lc.where(F.col("property_name").isNotNull()).select("room_id", "property_name").distinct()
 
 
 def with_property_names(bookings: DataFrame, stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:

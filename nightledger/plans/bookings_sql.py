@@ -6,8 +6,8 @@ from nightledger.plans.staging_sql import CURRENT_TENANCIES_SQL, STAGED_CTES, ha
 _NAMED = "WITH " + STAGED_CTES + f""",
 cur AS ({CURRENT_TENANCIES_SQL}),
 names AS (
-  SELECT DISTINCT r.id AS room_id, coalesce(p.property_name, 'UNKNOWN') AS property_name
-  FROM stg_rooms r LEFT JOIN stg_properties p ON r.property_id = p.id
+  SELECT DISTINCT r.id AS room_id, p.property_name
+  FROM stg_rooms r JOIN stg_properties p ON r.property_id = p.id
 ),
 named AS (
   SELECT c.*, coalesce(n.property_name, 'UNKNOWN') AS property_name

@@ -96,8 +96,8 @@ def tenancy_version_history(raw_tenancies: DataFrame, lines: DataFrame) -> DataF
         "check_in_date",
         "check_out_date",
         "status",
-        micros_to_timestamp(F.col("instant")).alias("valid_from"),
-        micros_to_timestamp(nxt).alias("valid_to"),
+        F.timestamp_micros("instant").alias("valid_from"),
+        F.timestamp_micros(nxt).alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import UNKNOWN
-from nightledger.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = (
     "id",
@@ -25,7 +24,7 @@ FACT_COLUMNS = (
 def rooms_with_property(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
     """(room_id, room_updated_at, property_name, property_city) per room row per matching property row."""
     r = stg_rooms.alias("r")
-    p = broadcast_if_small(stg_properties).alias("p")
+    p = stg_properties.alias("p")
     return r.join(p, F.col("r.property_id") == F.col("p.id"), "left").select(
         F.col("r.id").alias("room_id"),
         F.col("r.updated_at").alias("room_updated_at"),

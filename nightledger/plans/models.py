@@ -239,30 +239,25 @@ def tenant_segments(current, stg_rooms, stg_properties, k: int = 4, seed: int =
 
 
 def tenant_property_components(current: DataFrame, stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
-    """Connected groups of tenants and properties linked by live stays.
+    """Connected groups of tenants and properties linked by live stays, one row per linked tenant.
 
-    Edges are distinct (tenant, property) pairs, pre-aggregated so a tenant
-    with many stays contributes one edge per property. Component id is the
-    smallest node key; sizes count tenants and properties.
+    A tenant links to every property id of the booked room, exported or not. Edges are distinct pairs, so a tenant
+    with many stays in a property contributes one. A component is named by its smallest tenant id.
     """
     b = live_bookings(current).where(F.col("tenant_id").isNotNull())
-    rooms = room_lifecycle(stg_rooms, stg_properties).where(F.col("property_name").isNotNull()).select(
-        "room_id", "property_id"
-    ).distinct()
-    pairs = b.join(rooms, "room_id").select("tenant_id", "property_id").distinct()
+    rooms = room_lifecycle(stg_rooms, stg_properties).where(F.col("property_id").isNotNull())
+    pairs = b.join(rooms.select("room_id", "property_id").distinct(), "room_id").select("tenant_id", "property_id").distinct()
+    # Kinds are ordered so that the smallest node of a component is a tenant.
     edges = pairs.select(
-        F.struct(F.lit("tenant").alias("kind"), F.col("tenant_id").alias("key")).alias("src"),
-        F.struct(F.lit("property").alias("kind"), F.col("property_id").alias("key")).alias("dst"),
+        F.struct(F.lit(0).alias("kind"), F.col("tenant_id").alias("key")).alias("src"),
+        F.struct(F.lit(1).alias("kind"), F.col("property_id").alias("key")).alias("dst"),
     )
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(
-        F.sum((F.col("node.kind") == "tenant").cast("long")).alias("tenants"),
-        F.sum((F.col("node.kind") == "property").cast("long")).alias("properties"),
+        F.count_if(F.col("node.kind") == 0).alias("component_tenants"),
+        F.count_if(F.col("node.kind") == 1).alias("component_properties"),
     )
-    return labels.join(sizes, "label").select(
-        F.col("node.kind").alias("node_type"),
-        F.col("node.key").alias("node_id"),
-        F.concat_ws(":", F.col("label.kind"), F.col("label.key")).alias("component_id"),
-        "tenants",
-        "properties",
+    tenants = labels.where(F.col("node.kind") == 0).join(sizes, "label")
+    return tenants.select(
+        F.col("node.key").alias("tenant_id"), F.col("label.key").alias("component"), "component_tenants", "component_properties"
     )

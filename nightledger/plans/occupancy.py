@@ -37,7 +37,7 @@ from nightledger.operators.intervals import (
     with_month_masks,
 )
 from nightledger.operators.latest import latest_tenancy_versions
-from nightledger.plans.calendar import live_calendar_bounds
+from nightledger.plans.calendar import lease_bounds, live_calendar_bounds
 from nightledger.plans.rooms import availability_intervals, room_lifecycle
 
 NAME = ("property_name",)
@@ -94,8 +94,8 @@ def occupancy_room_months(
 ) -> DataFrame:
     """Room-month rows with avail_mask and occupied_mask, keyed by `keys`.
 
-    calendar="all" counts every day (the calendar spans every lease, so it
-    never cuts anything). calendar="live" limits both sides to the span of the
+    calendar="all" counts every day of any lease; stays are cut to that span, so a
+    check-out centuries ahead costs no rows. calendar="live" limits both sides to the span of the
     leases of properties that carry no deletion value; nothing remains when
     that span is empty. `window` = (first day, day after last) limits both
     sides to a date range.
@@ -108,14 +108,19 @@ def occupancy_room_months(
         lifecycle = lifecycle.crossJoin(bounds)
         stays = stays.crossJoin(bounds)
         lo, hi = F.col("lo"), F.date_add(F.col("hi"), 1)
-    elif calendar != "all":
+        stay_lo, stay_hi = lo, hi
+    elif calendar == "all":
+        stays = stays.crossJoin(F.broadcast(lease_bounds(stg_properties)))
+        stay_lo, stay_hi = F.col("lo"), F.date_add(F.col("hi"), 1)
+    else:
         raise ValueError(f"calendar must be 'all' or 'live', not {calendar!r}")
     if window is not None:
         w_lo, w_hi = F.lit(window[0]), F.lit(window[1])
         lo = w_lo if lo is None else F.greatest(lo, w_lo)
         hi = w_hi if hi is None else F.least(hi, w_hi)
+        stay_lo, stay_hi = F.greatest(stay_lo, w_lo), F.least(stay_hi, w_hi)
     available = available_room_months(lifecycle, keys, lo, hi)
-    occupied = occupied_room_months(stays, lo, hi)
+    occupied = occupied_room_months(stays, stay_lo, stay_hi)
     return room_month_occupancy(available, occupied)
 
 
@@ -235,14 +240,13 @@ def weekday_occupancy(stg_properties, stg_rooms, stg_tenancies) -> DataFrame:
     """Available and occupied room-days per property name and ISO weekday (1 = Monday), all time."""
     daily = daily_property_occupancy(stg_properties, stg_rooms, stg_tenancies)
     weekday = ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday")
-    agg = daily.groupBy("property_name", weekday, F.date_format("date", "EEEE").alias("weekday_name")).agg(
+    agg = daily.groupBy("property_name", weekday).agg(
         F.sum("available_rooms").alias("available_room_days"),
         F.sum("occupied_rooms").alias("occupied_room_days"),
     )
     return agg.select(
         "property_name",
         "weekday",
-        "weekday_name",
         *rate_columns("available_room_days", "occupied_room_days", "occupancy_rate"),
     )
 
@@ -294,16 +298,14 @@ def occupancy_month_over_month(stg_properties, stg_rooms, stg_tenancies) -> Data
 
 
 def top_properties_by_month(stg_properties, stg_rooms, stg_tenancies, top: int = 5) -> DataFrame:
-    """The `top` best-occupied property names of each month (rate desc, then name).
+    """The `top` best-occupied property names of each month: by rate, then available days, then name.
 
     The window runs over monthly rows (names per month), not over bookings.
     """
     monthly = monthly_occupancy(stg_properties, stg_rooms, stg_tenancies)
-    order = Window.partitionBy("month").orderBy(F.desc("occupancy_rate"), F.asc("property_name"))
-    ranked = monthly.withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= top).select(
-        "month", "rank", "property_name", "available_room_days", "occupied_room_days", "occupancy_rate"
-    )
+    order = Window.partitionBy("month").orderBy(F.desc("occupancy_rate"), F.desc("available_room_days"), "property_name")
+    ranked = monthly.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select("month", "rank", "property_name", "occupancy_rate", "available_room_days")
 
 
 def monthly_occupancy_live_calendar(stg_properties, stg_rooms, stg_tenancies) -> DataFrame:

@@ -68,10 +68,10 @@ FROM (
 """
 
 WEEKDAY_OCCUPANCY_SQL = _W + f"""
-SELECT property_name, isodow(day)::INTEGER AS weekday, dayname(day) AS weekday_name,
+SELECT property_name, isodow(day)::INTEGER AS weekday,
        count(*)::BIGINT AS available_room_days, count(*) FILTER (WHERE occupied)::BIGINT AS occupied_room_days,
        {_rate("count(*) FILTER (WHERE occupied)", "count(*)")} AS occupancy_rate
-FROM marked GROUP BY 1, 2, 3
+FROM marked GROUP BY 1, 2
 """
 
 _MONTHLY = _W + """,
@@ -90,9 +90,9 @@ FROM rated c LEFT JOIN rated p ON p.property_name = c.property_name AND p.month
 """
 
 TOP_PROPERTIES_BY_MONTH_SQL = _MONTHLY + f"""
-SELECT month, rank, property_name, available_room_days, occupied_room_days, occupancy_rate FROM (
-  SELECT month, property_name, a AS available_room_days, o AS occupied_room_days, {_rate("o", "a")} AS occupancy_rate,
-         row_number() OVER (PARTITION BY month ORDER BY {_rate("o", "a")} DESC, property_name ASC)::BIGINT AS rank
+SELECT month, rank, property_name, occupancy_rate, available_room_days FROM (
+  SELECT month, property_name, a AS available_room_days, {_rate("o", "a")} AS occupancy_rate,
+         row_number() OVER (PARTITION BY month ORDER BY {_rate("o", "a")} DESC, a DESC, property_name ASC) AS rank
   FROM monthly
 ) WHERE rank <= 5
 """
@@ -107,7 +107,7 @@ LEASE_UTILISATION_SQL = _W + f""",
 leased AS (
   SELECT property_name,
          sum(CASE WHEN lease_end_date >= lease_start_date THEN date_diff('day', lease_start_date, lease_end_date) + 1 ELSE 0 END)::BIGINT AS leased_room_days
-  FROM lifecycle WHERE room_id IS NOT NULL GROUP BY 1
+  FROM stg_rooms s LEFT JOIN stg_properties h ON h.id = s.property_id WHERE s.id IS NOT NULL GROUP BY 1
 ),
 used AS (
   SELECT property_name, count(*)::BIGINT AS a, count(*) FILTER (WHERE occupied)::BIGINT AS o FROM marked GROUP BY 1

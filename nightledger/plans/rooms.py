@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import broadcast_if_small
-
 
 def room_lifecycle(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
     """Each staged room row with its lease window and both deletion days (left join)."""
     r = stg_rooms.alias("r")
-    p = broadcast_if_small(stg_properties).alias("p")
+    p = stg_properties.alias("p")
     return r.join(p, F.col("r.property_id") == F.col("p.id"), "left").select(
         F.col("r.id").alias("room_id"),
         F.col("r.room_number"),
@@ -35,7 +33,7 @@ def room_lifecycle(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame
 def room_dimension(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
     """Rooms denormalised with their property's attributes and both update days."""
     r = stg_rooms.alias("r")
-    p = broadcast_if_small(stg_properties).alias("p")
+    p = stg_properties.alias("p")
     return r.join(p, F.col("r.property_id") == F.col("p.id"), "left").select(
         F.col("r.id").alias("room_id"),
         F.col("r.updated_at").alias("room_updated_at"),

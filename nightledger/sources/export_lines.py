@@ -25,7 +25,7 @@ def trimmed_body(body="body") -> Column:
     return F.regexp_replace(b, r"^\s+|\s+$", "")
 
 
-def _is_single_object(text: Column, parsed: Column) -> Column:
+def is_single_object(text: Column, parsed: Column) -> Column:
     # The parser stops after the first value, so trailing text is caught by
     # parsing "[text,0]" as an array that must have exactly two elements.
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Export lines with text, parsed value, key entries, verdict and record id."""
     with_text = lines.select("line_id", "collection", "exported_at", "body", trimmed_body().alias("text"))
     with_parse = with_text.withColumn("parsed", F.try_parse_json(F.col("text")))
-    single = _is_single_object(F.col("text"), F.col("parsed"))
+    single = is_single_object(F.col("text"), F.col("parsed"))
     with_entries = with_parse.withColumn("entries", F.when(single, _entries(F.col("parsed"))))
     id_value = field_value(F.col("entries"), "_id")
     reason = (
@@ -96,21 +96,21 @@ def delta_records(lines: DataFrame, collection: str) -> DataFrame:
 
     Adds line_id, exported_at and ``instant`` (epoch microseconds): the
     updatedAt text read as an instant, or epoch milliseconds when it is a
-    JSON number, or exported_at read as UTC when the key is absent or null.
+    JSON number, or exported_at read as UTC when neither gives an instant.
+    A numeric updatedAt becomes the text of its UTC day.
     """
     fields = COLLECTION_FIELDS[collection]
     p = parse_lines(lines.where(F.col("collection") == collection)).where(F.col("valid"))
     values = {f: field_value(F.col("entries"), f) for f in fields}
     updated = values["updatedAt"]
     utype = value_type(updated)
-    instant = (
-        F.when(updated.isNull() | (utype == "VOID"), ntz_micros("exported_at"))
-        .when(utype.isin(*NUMBER_TYPES) | utype.startswith("DECIMAL"),
-              (F.try_variant_get(updated, "$", "double") * 1000).cast("long"))
-        .otherwise(instant_micros(value_text(updated)))
-    )
+    millis = F.when(utype.isin(*NUMBER_TYPES) | utype.startswith("DECIMAL"), F.try_variant_get(updated, "$", "double"))
+    instant = F.coalesce((millis * 1000).cast("long"), instant_micros(value_text(updated)), ntz_micros("exported_at"))
+    day = F.date_from_unix_date(F.floor(millis / 86_400_000).cast("int")).cast("string")
+    texts = {f: value_text(v) for f, v in values.items()}
+    texts["updatedAt"] = F.coalesce(day, texts["updatedAt"])
     return p.select(
-        *[value_text(values[f]).alias(f) for f in fields],
+        *[texts[f].alias(f) for f in fields],
         "line_id",
         "exported_at",
         instant.alias("instant"),

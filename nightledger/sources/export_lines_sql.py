@@ -67,12 +67,14 @@ def _field(name: str) -> str:
 
 def delta_records_sql(collection: str, fields) -> str:
     """Valid lines of one collection as raw rows with instant, source = 1 and line_id."""
-    cols = ", ".join(f"{_field(f)} AS {f}" for f in fields)
-    utype = "json_type(t, '$.updatedAt')"
+    number = "json_type(t, '$.updatedAt') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+    millis = "CAST((t ->> '$.updatedAt')::DOUBLE AS BIGINT)"
+    texts = {f: _field(f) for f in fields}
+    texts["updatedAt"] = f"CASE WHEN {number} THEN strftime(epoch_ms({millis}), '%Y-%m-%d') ELSE {texts['updatedAt']} END"
+    cols = ", ".join(f"{text} AS {f}" for f, text in texts.items())
     instant = (
-        f"CASE WHEN {utype} IS NULL OR {utype} = 'NULL' THEN epoch_us(exported_at) "
-        f"WHEN {utype} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST((t ->> '$.updatedAt')::DOUBLE * 1000 AS BIGINT) "
-        f"ELSE {instant_sql(_field('updatedAt'))} END"
+        f"coalesce(CASE WHEN {number} THEN {millis} * 1000 "
+        f"ELSE {instant_sql(_field('updatedAt'))} END, epoch_us(exported_at))"
     )
     return f"""
 SELECT {cols}, {instant} AS instant, 1 AS source, line_id

@@ -1,18 +1,19 @@
 """Loading the JSONL document exports into raw tables.
 
-Each export is a folder of JSON-lines files, one flat object per line. Files
-are read with the declared all-string schema (so a key absent from every line
-still yields its column, and an absent key loads like an explicit null) in
-FAILFAST mode (a malformed line fails the load instead of becoming a row of
-NULLs). camelCase keys become snake_case column names. Executors parse their
+Each export is a folder of JSON-lines files, one flat object per line. Lines
+are parsed with the declared all-string schema, so a key absent from every line
+still yields its column, and an absent key loads like an explicit null. A line
+that isn't exactly one object fails the load: none is lost or turned into NULLs. camelCase keys become snake_case column names. Executors parse their
 file splits in parallel; there is no shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.functions.text import snake_case_name
+from nightledger.sources.export_lines import is_single_object, trimmed_body
 from nightledger.sources.schemas import COLLECTION_SCHEMAS
 
 # Export folder names, as delivered by the document store.
@@ -28,13 +29,13 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
 
 
 def read_export_jsonl(spark: SparkSession, folder: str, collection: str) -> DataFrame:
-    """One export folder as a DataFrame with the export's raw field names."""
-    return (
-        spark.read.schema(COLLECTION_SCHEMAS[collection])
-        .option("mode", "FAILFAST")
-        .option("multiLine", "false")
-        .json(folder)
-    )
+    """One export folder as a DataFrame with the export's raw field names; blank lines are skipped."""
+    lines = spark.read.text(folder).select(trimmed_body("value").alias("line")).where("line != ''")
+    single = is_single_object(F.col("line"), F.try_parse_json("line"))
+    failure = F.raise_error(F.concat(F.lit("not exactly one JSON object: "), F.substring("line", 1, 200)))
+    checked = F.when(single, F.col("line")).otherwise(failure)
+    record = F.from_json(checked, COLLECTION_SCHEMAS[collection], {"mode": "FAILFAST"})
+    return lines.select(record.alias("record")).select("record.*")
 
 
 def read_jsonl_inferred(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,8 @@
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-EXPORT_TABLES = ("property_export", "room_export", "tenancy_export", "export_lines")
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,24 +18,3 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
-
-
-def duck_over(folder: str):
-    con = duckdb.connect()
-    for t in EXPORT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    return value
-
-
-def as_bag(rows):
-    from collections import Counter
-
-    return Counter(tuple(normalise(v) for v in row) for row in rows)

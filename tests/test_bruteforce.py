@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck_over
+from export_tables import data_dir, duck_over
 from nightledger import jobs
 from nightledger.operators.components import connected_components
 from nightledger.plans import bookings_sql, quality
@@ -190,7 +190,7 @@ def test_tenant_property_components_match_union_find(spark):
 
     e = load_exports(spark, folder)
     rooms_, props = stage_rooms(e.rooms), stage_properties(e.properties)
-    lc = {(r.room_id, r.property_id) for r in room_lifecycle(rooms_, props).where("property_name is not null").collect()}
+    lc = {(r.room_id, r.property_id) for r in room_lifecycle(rooms_, props).where("property_id is not null").collect()}
     by_room = {}
     for room, prop in lc:
         by_room.setdefault(room, set()).add(prop)
@@ -205,10 +205,11 @@ def test_tenant_property_components_match_union_find(spark):
     for b in live_bookings(current_tenancies(e.tenancies)).where("tenant_id is not null").collect():
         for prop in by_room.get(b.room_id, ()):
             parent[find(("tenant", b.tenant_id))] = find(("property", prop))
-    sizes = {}
+    groups = {}
     for node in list(parent):
-        sizes[find(node)] = sizes.get(find(node), 0) + 1
-    got = jobs.tenant_property_components(spark, folder).collect()
-    assert len(got) == len(parent)
-    for r in got:
-        assert r.tenants + r.properties == sizes[find((r.node_type, r.node_id))]
+        groups.setdefault(find(node), []).append(node)
+    want = set()
+    for nodes in groups.values():
+        tenants = [key for kind, key in nodes if kind == "tenant"]
+        want |= {(t, min(tenants), len(tenants), len(nodes) - len(tenants)) for t in tenants}
+    assert {tuple(r) for r in jobs.tenant_property_components(spark, folder).collect()} == want

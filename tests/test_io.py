@@ -4,6 +4,7 @@ The JSONL lines written here are made up for the tests, including one
 deliberately truncated line.
 """
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -13,6 +14,7 @@ import pytest
 from nightledger.plans import pipeline
 from nightledger.plans.facts import read_partitioned_facts, write_partitioned_facts
 from nightledger.sources import catalog
+from nightledger.sources.export_lines import delta_records
 from nightledger.sources.jsonl import load_raw
 
 
@@ -118,7 +120,7 @@ def test_partitioned_facts_rerun_replaces(spark):
 def test_stored_merge_equals_direct_and_is_idempotent(spark):
     from collections import Counter
 
-    from conftest import data_dir
+    from export_tables import data_dir
     from nightledger.plans import delta
     from nightledger.sources.tables import load_export_lines, load_exports
 
@@ -141,3 +143,25 @@ def test_inferred_jsonl_has_every_key(spark):
     df = read_jsonl_inferred(spark, f"{folder}/rooms")
     assert sorted(df.columns) == ["_id", "deletedAt", "floor", "type"]
     assert {r._id: r.floor for r in df.collect()} == {"r_1": None, "r_2": "3"}
+
+
+@pytest.mark.parametrize("line", ['{"_id": "a"} {"_id": "b"}', '{"_id": "a"} more', '{"_id": "a"', "7"])
+def test_line_that_is_not_one_object_fails_the_load(spark, tmp_path, line):
+    (tmp_path / "rooms").mkdir()
+    # Deliberately damaged lines, made up for the test.
+    (tmp_path / "rooms" / "1.jsonl").write_text('{"_id": "ok"}\n' + line + "\n")
+    with pytest.raises(Exception, match="not exactly one JSON object"):
+        load_raw(spark, str(tmp_path), "rooms").collect()
+
+
+def test_delta_lines_with_numeric_and_unreadable_update_times(spark):
+    # Export lines made up for the test.
+    bodies = ['{"_id": "a", "updatedAt": 1767225600000}', '{"_id": "b", "updatedAt": "soon"}', '{"_id": "c"}']
+    lines = spark.createDataFrame(
+        [(i, "rooms", dt.datetime(2026, 1, 2), body) for i, body in enumerate(bodies)],
+        "line_id long, collection string, exported_at timestamp_ntz, body string",
+    )
+    got = {r["_id"]: (r.updatedAt, r.instant) for r in delta_records(lines, "rooms").collect()}
+    day = 86_400_000_000
+    first = 1_767_225_600_000_000
+    assert got == {"a": ("2026-01-01", first), "b": ("soon", first + day), "c": (None, first + day)}

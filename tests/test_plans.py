@@ -7,7 +7,7 @@ Scans read only the columns a job needs.
 
 import pytest
 
-from conftest import data_dir
+from export_tables import data_dir
 from nightledger import jobs
 
 ONE_ROW_CROSS = {"monthly_occupancy_live_calendar", "daily_occupancy", "heavy_hitter_tenants"}

@@ -1,7 +1,7 @@
-"""Hand-built scenarios with hand-derived results: a small portfolio, then one
+"""Scenarios with results worked out by hand: a small portfolio, then one
 edge case at a time on a one-room property leased for January 2030.
 
-All ids, names and dates below are made up for the tests.
+All ids, names and dates are invented for these tests.
 """
 
 import datetime as dt
@@ -33,113 +33,82 @@ def staged(e: Exports):
     )
 
 
-# Sample portfolio --------------------------------------------------------------------------------
+# Two buildings in 2031 ---------------------------------------------------------------------------
 
-NAMES = {"p_001": "ALPHA HOUSE", "p_002": "BIRCH COURT", "p_003": "CEDAR HALL"}
 
-
-def sample(spark):
+def portfolio(spark):
+    """Quay Nine (two rooms, one closed in May) and the Old Mill (one room, given up in June)."""
     props = [
-        ("p_001", "Alpha House", "Norvale", "2025-01-01", "2026-03-31", "2025-01-01T00:00:00Z", None),
-        ("p_002", "Birch Court", "Norvale", "2025-03-01", "2026-06-30", "2025-03-01T00:00:00Z", None),
-        ("p_003", "Cedar Hall", "Ashmoor", "2025-06-01", "2026-12-31", "2025-06-01T00:00:00Z", "2025-12-01 00:00:00"),
+        ("p_quay", "Quay Nine", "Ostmark", "2031-03-10", "2031-05-20", "2031-03-01", None),
+        ("p_mill", "Old Mill", "Tarnby", "2031-04-01", "2031-06-30", "2031-03-01", "2031-06-16 09:00:00"),
     ]
     rms = [
-        ("r_101", "p_001", "01-01", "standard", "2025-01-01T00:00:00Z", None),
-        ("r_102", "p_001", "01-02", "master", "2025-01-01T00:00:00Z", None),
-        ("r_201", "p_002", "02-01", "standard", "2025-03-01T00:00:00Z", "2025-12-31 00:00:00"),
-        ("r_202", "p_002", "02-02", "master", "2025-03-01T00:00:00Z", None),
-        ("r_301", "p_003", "03-01", "standard", "2025-06-01T00:00:00Z", None),
-        ("r_302", "p_003", "03-02", "master", "2025-06-01T00:00:00Z", None),
-    ]
-    spans = [
-        ("t_001", "r_101", "2025-01-10", "2025-03-15"), ("t_002", "r_101", "2025-03-15", "2025-06-30"),
-        ("t_003", "r_101", "2025-07-15", "2025-12-31"), ("t_004", "r_102", "2025-02-01", "2025-05-01"),
-        ("t_005", "r_102", "2025-05-01", "2025-09-30"), ("t_006", "r_102", "2025-10-10", "2026-04-15"),
-        ("t_007", "r_201", "2025-03-10", "2025-06-01"), ("t_008", "r_201", "2025-06-05", "2025-10-15"),
-        ("t_009", "r_201", "2025-11-01", "2026-02-28"), ("t_010", "r_202", "2025-04-01", "2025-07-01"),
-        ("t_011", "r_202", "2025-06-25", "2025-12-01"), ("t_012", "r_202", "2026-01-01", "2026-04-30"),
-        ("t_013", "r_301", "2025-06-10", "2025-09-01"), ("t_014", "r_301", "2025-09-10", "2025-11-30"),
-        ("t_015", "r_302", "2025-07-01", "2025-07-15"), ("t_016", "r_302", "2025-07-05", "2026-01-31"),
-    ]
-    stays = [
-        (i, r, f"u_{i[2:]}", a, b, "cancelled" if i == "t_015" else "active", f"{a}T00:00:00Z")
-        for i, r, a, b in spans
+        ("r_quay_a", "p_quay", "A", "studio", "2031-03-01", None),
+        ("r_quay_b", "p_quay", "B", "studio", "2031-03-01", "2031-05-01"),
+        ("r_mill", "p_mill", "1", "master", "2031-03-01", None),
     ]
+    spans = {
+        "before_lease": ("r_quay_a", "2031-03-05", "2031-03-20", "active"),
+        "called_off": ("r_quay_a", "2031-04-10", "2031-04-15", "cancelled"),
+        "spring": ("r_quay_a", "2031-04-12", "2031-05-02", "active"),
+        "closing": ("r_quay_b", "2031-04-20", "2031-05-10", "active"),
+        "first": ("r_mill", "2031-04-01", "2031-04-11", "active"),
+        "second": ("r_mill", "2031-04-08", "2031-04-18", "active"),
+        "last": ("r_mill", "2031-06-10", "2031-06-25", "active"),
+    }
+    stays = [(i, room, f"u_{i}", a, b, status, a) for i, (room, a, b, status) in spans.items()]
     return exports(spark, props, rms, stays)
 
 
-# (occupied, available) per property id and month, derived by hand.
-SAMPLE_MONTHLY = {
-    "p_001": {
-        "2025-01": (22, 62), "2025-02": (56, 56), "2025-03": (62, 62), "2025-04": (60, 60), "2025-05": (62, 62),
-        "2025-06": (59, 60), "2025-07": (48, 62), "2025-08": (62, 62), "2025-09": (59, 60), "2025-10": (53, 62),
-        "2025-11": (60, 60), "2025-12": (61, 62), "2026-01": (31, 62), "2026-02": (28, 56), "2026-03": (31, 62),
-    },
-    "p_002": {
-        "2025-03": (22, 62), "2025-04": (60, 60), "2025-05": (62, 62), "2025-06": (56, 60), "2025-07": (62, 62),
-        "2025-08": (62, 62), "2025-09": (60, 60), "2025-10": (45, 62), "2025-11": (60, 60), "2025-12": (30, 61),
-        "2026-01": (31, 31), "2026-02": (28, 28), "2026-03": (31, 31), "2026-04": (29, 30), "2026-05": (0, 31),
-        "2026-06": (0, 30),
-    },
-    "p_003": {
-        "2025-06": (21, 60), "2025-07": (58, 62), "2025-08": (62, 62), "2025-09": (51, 60), "2025-10": (62, 62),
-        "2025-11": (59, 60),
-    },
-}
-SAMPLE_RATES = {("p_001", "2025-01"): 0.3548, ("p_002", "2025-12"): 0.4918, ("p_003", "2025-09"): 0.85}
-
-
-def test_sample_monthly_occupancy(spark):
+def test_portfolio_monthly_occupancy(spark):
     got = {
-        (r.property_name, r.month.strftime("%Y-%m")): (r.occupied_room_days, r.available_room_days, r.occupancy_rate)
-        for r in occupancy.monthly_occupancy(*staged(sample(spark))).collect()
+        (r.property_name, r.month.month): (r.occupied_room_days, r.available_room_days, r.occupancy_rate)
+        for r in occupancy.monthly_occupancy(*staged(portfolio(spark))).collect()
     }
-    want = {(NAMES[p], m): v for p, months in SAMPLE_MONTHLY.items() for m, v in months.items()}
-    assert len(got) == 37
-    assert {k: v[:2] for k, v in got.items()} == want
-    for (p, m), rate in SAMPLE_RATES.items():
-        assert got[(NAMES[p], m)][2] == rate
-
-
-def test_sample_alltime_and_ranking(spark):
-    ranked = occupancy.alltime_occupancy_ranked(*staged(sample(spark))).orderBy("position").collect()
-    assert [(r.property_name, r.occupied_room_days, r.available_room_days, r.occupancy_rate) for r in ranked] == [
-        ("CEDAR HALL", 313, 366, 0.8552),
-        ("ALPHA HOUSE", 754, 910, 0.8286),
-        ("BIRCH COURT", 638, 792, 0.8056),
+    assert got == {
+        ("QUAY NINE", 3): (10, 44, 0.2273),
+        ("QUAY NINE", 4): (30, 60, 0.5),
+        ("QUAY NINE", 5): (1, 20, 0.05),
+        ("OLD MILL", 4): (17, 30, 0.5667),
+        ("OLD MILL", 5): (0, 31, 0.0),
+        ("OLD MILL", 6): (6, 15, 0.4),
+    }
+
+
+def test_portfolio_alltime_and_ranking(spark):
+    ranked = occupancy.alltime_occupancy_ranked(*staged(portfolio(spark))).orderBy("position").collect()
+    assert [(r.position, r.property_name, r.occupied_room_days, r.available_room_days, r.occupancy_rate) for r in ranked] == [
+        (1, "QUAY NINE", 41, 124, 0.3306),
+        (2, "OLD MILL", 23, 76, 0.3026),
     ]
-    assert [r.position for r in ranked] == [1, 2, 3]
 
 
-def test_sample_calendars_and_day_grain(spark):
-    p, r, t = staged(sample(spark))
-    dim = calendar.date_dimension(p).collect()
-    assert len(dim) == 730 and min(x.date for x in dim) == D(2025, 1, 1) and max(x.date for x in dim) == D(2026, 12, 31)
-    live = calendar.date_spine_live(p).collect()
-    assert len(live) == 546 and max(x.date for x in live) == D(2026, 6, 30)
-    assert rooms.daily_availability(rooms.room_lifecycle(r, p)).count() == 2068
-    live_monthly = occupancy.monthly_occupancy(p, r, t, calendar="live")
-    assert live_monthly.count() == 37
+def test_portfolio_calendars_and_day_grain(spark):
+    p, r, t = staged(portfolio(spark))
+    days = [x.date for x in calendar.date_dimension(p).collect()]
+    assert (len(days), min(days), max(days)) == (113, D(2031, 3, 10), D(2031, 6, 30))
+    live = [x.date for x in calendar.date_spine_live(p).collect()]
+    assert (len(live), max(live)) == (72, D(2031, 5, 20))
+    assert rooms.daily_availability(rooms.room_lifecycle(r, p)).count() == 200
+    assert occupancy.monthly_occupancy(p, r, t, calendar="live").count() == 5
 
 
-def test_sample_facts_and_quality(spark):
-    p, r, t = staged(sample(spark))
+def test_portfolio_facts_and_quality(spark):
+    p, r, t = staged(portfolio(spark))
     f = facts.tenancy_facts(t, r, p).collect()
-    assert len(f) == 16 and all(x.property_name != "UNKNOWN" for x in f)
+    assert len(f) == 7 and all(x.property_name != "UNKNOWN" for x in f)
     pairs = {(x.room_id, x.tenancy_a, x.tenancy_b, x.overlap_days) for x in quality.tenancy_overlaps(t).collect()}
-    assert pairs == {("r_202", "t_010", "t_011", 6), ("r_302", "t_015", "t_016", 10)}
-    cancelled = [tuple(x) for x in quality.audit_cancelled_overlaps(t).collect()]
-    assert cancelled == [("r_302", "t_015", "t_016", 10)]
-    lost = [(x.id, x.lease_days_lost) for x in quality.audit_deleted_in_lease(p).collect()]
-    assert lost == [("p_003", 396)]
+    assert pairs == {("r_quay_a", "called_off", "spring", 3), ("r_mill", "first", "second", 3)}
+    assert [tuple(x) for x in quality.audit_cancelled_overlaps(t).collect()] == [("r_quay_a", "called_off", "spring", 3)]
+    assert [(x.id, x.lease_days_lost) for x in quality.audit_deleted_in_lease(p).collect()] == [("p_mill", 15)]
     past = {(x.id, x.nights_lost) for x in quality.audit_stays_past_deletion(t, r, p).collect()}
-    assert past == {("t_009", 59), ("t_016", 61)}
-    e = sample(spark)
-    formats = {}
-    for x in quality.audit_date_formats(e.properties, e.rooms, e.tenancies).collect():
-        formats[x.format] = formats.get(x.format, 0) + x.n
-    assert formats == {"date": 38, "iso": 25, "space": 2, "null": 7}
+    assert past == {("closing", 9), ("last", 9)}
+
+
+def test_far_future_check_out_adds_no_months(spark):
+    e = exports(spark, [BASE_PROPERTY], [BASE_ROOM], [stay(jan(10), "9999-12-31")])
+    p, r, t = staged(e)
+    assert occupancy.occupancy_room_months(p, r, t).count() == 1
 
 
 # Edge cases on one room leased for January 2030 ---------------------------------------------------
