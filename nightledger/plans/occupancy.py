@@ -110,8 +110,8 @@ def occupancy_room_months(
         lo, hi = F.col("lo"), F.date_add(F.col("hi"), 1)
         stay_lo, stay_hi = lo, hi
     elif calendar == "all":
-        stays = stays.crossJoin(F.broadcast(lease_bounds(stg_properties)))
-        stay_lo, stay_hi = F.col("lo"), F.date_add(F.col("hi"), 1)
+        bounds = lease_bounds(stg_properties)
+        stay_lo, stay_hi = bounds.select("lo").scalar(), F.date_add(bounds.select("hi").scalar(), 1)
     else:
         raise ValueError(f"calendar must be 'all' or 'live', not {calendar!r}")
     if window is not None:
