@@ -2,7 +2,7 @@
 
 URLs that a rule accepts or rejects train two variable-order Markov models over characters: the chance of a
 character after up to three others, each order smoothed with the one below. A URL's score is the difference of its
-log-likelihoods, divided by its length, against a threshold between the scores of the two training sets.
+log-likelihoods, divided by its length, less the middle between the median scores of the two training sets.
 """
 
 from __future__ import annotations
@@ -52,21 +52,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     ruled = ruled.withColumn("line", _characters(F.concat("host", "path")))
     lines = cut_lineage(ruled.groupBy("line").agg(F.count_if(F.col("action") == "allow").alias("allow"), F.count_if(F.col("action") == "block").alias("block")))
     scores = cut_lineage(_scores(lines))
-    threshold = scores.agg(*[f(F.when(F.col(kind) > 0, F.col("ratio"))) for kind in ("allow", "block") for f in (F.avg, F.stddev_pop)]).first()
-    scored = ruled.join(scores.select("line", (F.col("ratio") - _between(*threshold)).alias("score")), "line", "left")
+    middles = scores.agg(*[F.percentile_approx(F.when(F.col(kind) > 0, F.col("ratio")), 0.5) for kind in ("allow", "block")]).first()
+    threshold = float("-inf") if None in middles else sum(middles) / 2
+    scored = ruled.join(scores.select("line", (F.col("ratio") - threshold).alias("score")), "line", "left")
     judged = F.when((F.concat("host", "path") != "") & (F.col("score") >= 0), "allow").otherwise("block")
     verdict = F.coalesce("action", judged)
     return scored.select(id_col, "host", "path", "rule", verdict.alias("verdict"), "score")
 
 
-def _between(allow: float | None, allow_spread: float | None, block: float | None, block_spread: float | None) -> float:
-    """The score as many standard deviations from one mean as from the other."""
-    if allow is None or block is None:
-        return float("-inf")
-    spread = allow_spread + block_spread
-    return (allow * block_spread + block * allow_spread) / spread if spread else (allow + block) / 2
-
-
 def _characters(text: Column) -> Column:
     """The text in the models' alphabet: digits are 0, and anything unusual is one character."""
     plain = F.translate(F.translate(text, UPPER, LOWER), "123456789", "0" * 9)
