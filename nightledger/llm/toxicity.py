@@ -39,7 +39,7 @@ class ToxicityModel(NamedTuple):
     document: np.ndarray
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 5_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 4_000) -> ToxicityModel:
     """Train on at most `rows_per_class` documents of each label; without toxic documents every score is near 0."""
     rows = labelled_sample(docs, labels, label, rows_per_class).select("text", "label").toArrow()
     toxic, features, bounds = rows["label"].to_numpy().astype(bool), [], []
@@ -48,7 +48,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_
         features += [found[:, a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
     signs = _telling_features(features, toxic)
     chosen = _balanced(toxic)
-    flat = np.concatenate([features[i] for i in chosen] or [np.empty((4, 0), np.int64)], axis=1)
+    flat = np.concatenate([features[i] for i in chosen] or [np.empty((4, 0), np.int32)], axis=1)
     bounds = np.cumsum([0, *(features[i].shape[1] for i in chosen)])
     truth = np.isin(flat, signs).any(axis=0) & np.repeat(toxic[chosen], np.diff(bounds))
     model = _fit_chain(flat, bounds, truth)
@@ -92,13 +92,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", te
 def _features(texts: pa.Array):
     words = hash_words(texts, PREFIX_BYTES)
     hashes = np.stack([words.hashes, *(p + np.uint64(k) for k, p in enumerate(words.prefixes, 1))])
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64), words
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int32), words
 
 
 def _telling_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Features that mark toxic documents, each explaining enough documents that the ones before don't."""
     sets = [np.unique(f) for f in features]
-    harmless = np.bincount(np.concatenate([s for s, t in zip(sets, toxic, strict=True) if not t] or [np.empty(0, np.int64)]), minlength=1 << TABLE_BITS)
+    harmless = np.bincount(np.concatenate([s for s, t in zip(sets, toxic, strict=True) if not t] or [np.empty(0, np.int32)]), minlength=1 << TABLE_BITS)
     open_sets = [s for s, t in zip(sets, toxic, strict=True) if t]
     share = max(1, len(sets) - len(open_sets)) / max(1, len(open_sets))
     found: list[int] = []
@@ -115,8 +115,8 @@ def _telling_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarr
 
 
 def _balanced(toxic: np.ndarray) -> np.ndarray:
-    """All toxic documents and as many others, up to a thousand of each."""
-    return np.concatenate([np.flatnonzero(toxic)[:1000], np.flatnonzero(~toxic)[:1000]])
+    """All toxic documents and as many others, up to 500 of each."""
+    return np.concatenate([np.flatnonzero(toxic)[:500], np.flatnonzero(~toxic)[:500]])
 
 
 def _steps(model: ToxicityModel, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
