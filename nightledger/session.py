@@ -40,3 +40,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def with_known_size(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder and read again, so Spark knows its size when it plans a join.
+
+    A short list of ids then goes to the tasks, and the texts it is joined with need no shuffle; a long one is
+    joined by shuffling, as Spark's own threshold says.
+    """
+    path = scratch_path(df.sparkSession, "ids")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
