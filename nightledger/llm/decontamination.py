@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.words import SHINGLE_WORDS, hash_words, slices
+from nightledger.session import with_known_size
 
 RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
@@ -65,7 +66,7 @@ def contaminated_documents(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` whose id has no benchmark passage."""
     found = contaminated_documents(docs, benchmark, id_col, text_col)
-    return docs.join(found.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    return docs.join(with_known_size(found.select(id_col).distinct()), id_col, "left_anti").select(docs.columns)
 
 
 def window_prints(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:

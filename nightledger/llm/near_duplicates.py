@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.words import hash_shingles, hash_words, mix, slices
 from nightledger.operators.components import connected_components
-from nightledger.session import cut_lineage
+from nightledger.session import cut_lineage, with_known_size
 
 #: Two documents link when intersection / union is at least SIMILAR / 100.
 SIMILAR = 75
@@ -64,7 +64,7 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     groups = near_duplicate_groups(docs, id_col, text_col)
     others = groups.groupBy(id_col).agg(F.min("component_id").alias("first")).where(F.col("first") != F.col(id_col))
-    return docs.join(others.select(id_col), id_col, "left_anti").select(docs.columns)
+    return docs.join(with_known_size(others.select(id_col)), id_col, "left_anti").select(docs.columns)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:
@@ -112,7 +112,7 @@ def _linkable(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, candidates: DataFrame, region_shingles: int) -> DataFrame:
     """Edges (src, dst) between set keys that connect exactly the sets that links connect."""
-    holders = candidates.select(F.col("first_id").alias("id")).distinct()
+    holders = with_known_size(candidates.select(F.col("first_id").alias("id")).distinct())
     whole = texts.join(holders, "id", "left_semi").mapInArrow(_whole, "set_key long, shingles array<long>")
     sets = cut_lineage(whole.where(F.size("shingles") > 0).groupBy("set_key").agg(F.first("shingles").alias("shingles")))
     members, found = _shingle_regions(sets).join(sets, "set_key"), []

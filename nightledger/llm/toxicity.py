@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.samples import labelled_sample
 from nightledger.llm.words import hash_words, slices
+from nightledger.session import with_known_size
 
 PREFIX_BYTES = (4, 5, 6)
 #: Features are hashed into a table of this many weights.
@@ -85,7 +86,7 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` whose id has no text that scores 0.5 or more."""
-    toxic = toxic_spans(docs, model, id_col, text_col).where("score >= 0.5").select(id_col).distinct()
+    toxic = with_known_size(toxic_spans(docs, model, id_col, text_col).where("score >= 0.5").select(id_col).distinct())
     return docs.join(toxic, id_col, "left_anti").select(docs.columns)
 
 
