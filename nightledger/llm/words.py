@@ -121,8 +121,9 @@ def hash_shingles(words: Words) -> list[np.ndarray]:
     ends = np.repeat(words.bounds[1:], length)
     at = np.arange(count)
     for k, place in enumerate(_PLACE):
-        there = at[: count - k] + k < ends[: count - k]
-        flat[: count - k] += np.where(there, words.hashes[k:] * place, np.uint64(0))
+        size = max(0, count - k)
+        there = at[:size] + k < ends[:size]
+        flat[:size] += np.where(there, words.hashes[k:] * place, np.uint64(0))
     flat = mix(flat)
     stops = words.bounds[:-1] + np.where(length < SHINGLE_WORDS, np.minimum(length, 1), length - SHINGLE_WORDS + 1)
     return [np.unique(flat[a:b]) for a, b in zip(words.bounds[:-1].tolist(), stops.tolist(), strict=True)]

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from nightledger.llm.quality import fit_quality, quality_scores
 from nightledger.llm.token_counts import prefix_token_counts, total_tokens, words_within
 from nightledger.llm.toxicity import drop_toxic, fit_toxicity, toxic_spans
 from nightledger.llm.url_filter import judge_urls
+from nightledger.llm.words import hash_shingles, hash_words
 
 DOCS = "doc_id long, text string, source string, source_ string"
 ODD = [None, "", " \n\t", "a", "Ä b", "one two three four", "word " * 30_000]
@@ -69,6 +71,12 @@ def test_near_duplicates_equal_all_pairs(spark, region_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_groups(texts)
 
 
+def test_shingles_of_single_short_texts():
+    for count in range(8):
+        words = hash_words(pa.array([" ".join("abcdefgh"[:count])], pa.large_string()))
+        assert [len(s) for s in hash_shingles(words)] == [min(count, max(1, count - 4))]
+
+
 def test_exact_duplicates(spark):
     texts = ["same", "same", "Same", None, "", *ODD[3:], "same"]
     docs = documents(spark, texts)
