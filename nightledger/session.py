@@ -2,12 +2,15 @@
 
 Jobs that write intermediate or final folders, or cut lineage in iterative
 algorithms, use the shared folder the cluster names in ``spark.checkpoint.dir``
-(or set with ``SparkContext.setCheckpointDir``). They never fall back to a
-machine-local temporary folder: without a shared folder they fail clearly.
+(or set with ``SparkContext.setCheckpointDir``). On a cluster without one they
+fail clearly. Only in local mode, where one machine does everything, a
+temporary folder takes its place.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
     d = checkpoint_dir(spark)
+    if not d and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="nightledger-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError(
             "this job needs a shared folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
