@@ -73,7 +73,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
     templates = templates.withColumn("length", F.size("words") - SHINGLE_WORDS + 1).withColumn("notice", _shingles(F.col("words"), F.lit(0), F.col("length")))
     bands = templates.select("license", "notice", "length", F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band"))
     # One row for each notice and band: a stated, short list.
-    bands = bands.withColumn("anchor", _band(F.col("notice"), F.col("band"))).drop("words").toArrow().to_pylist()
+    bands = bands.withColumn("anchor", _band(F.col("notice"), F.col("band"))).drop("words").collect()
     anchors = sorted({row["anchor"] for row in bands})
     longest = max(row["length"] for row in bands)
     lookup = spark.createDataFrame(bands, "license string, notice array<long>, length int, band int, anchor long")
