@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.url_filter import host_and_path
+from nightledger.session import with_known_size
 
 #: Elements whose content is no text, comments, and tags that end a line.
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
@@ -34,13 +35,14 @@ def drop_boilerplate_lines(
     A line goes if more than `max_share` of the host's pages have it, and at least `least_pages` do. Repeats on one
     page count once. Rows count as pages even if they repeat an id; a null host is a host of its own.
     """
-    split = pages.select(F.col(id_col), host.alias("host"), lines.alias("lines"))
+    # Parsing costs the most, so it happens once; what follows reads only the columns it needs.
+    split = with_known_size(pages.select(F.col(id_col), host.alias("host"), lines.alias("lines")))
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     seen = split.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("with_line"))
     totals = split.groupBy("host").agg(F.count("*").alias("pages"))
     common = seen.where(F.col("with_line") >= least_pages).alias("s").join(totals.alias("t"), F.col("s.host").eqNullSafe(F.col("t.host")))
     repeated = common.where(F.col("with_line") > max_share * F.col("pages")).groupBy(F.col("s.host").alias("site")).agg(F.collect_list("line").alias("common"))
-    marked = split.join(repeated, F.col("host").eqNullSafe(F.col("site")), "left")
+    marked = split.join(with_known_size(repeated), F.col("host").eqNullSafe(F.col("site")), "left")
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains(F.col("common"), F.xxhash64(line)), F.lit(False)))
     kept = marked.withColumn("left", left)
     return kept.select(id_col, "host", F.array_join("left", "\n").alias("text"), F.size("lines").alias("n_lines"), (F.size("lines") - F.size("left")).alias("n_dropped"))
