@@ -67,7 +67,8 @@ def fit_quality(
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
     applied = rows.select("label", *[_holds(rule).cast("double").alias(f"rule_{i}") for i, rule in enumerate(rules)])
     inputs = VectorAssembler(inputCols=applied.columns[1:], outputCol="features").transform(applied).select("label", "features")
-    fitted = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=1.0, maxIter=100).fit(cut_lineage(inputs))
+    # The sample is bounded and every step of the fit is a job of its own, so one task for each is the quickest.
+    fitted = LogisticRegression(labelCol="label", regParam=0.002, elasticNetParam=1.0, maxIter=100, tol=1e-4).fit(cut_lineage(inputs.coalesce(1)))
     weighed = [(rule, float(w)) for rule, w in zip(rules, fitted.coefficients.toArray(), strict=True) if w]
     return QualityModel(float(fitted.intercept), weighed)
 
@@ -75,8 +76,13 @@ def fit_quality(
 def quality_scores(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """`docs` with column score, from 0 to 1: how likely the label is 1. Every row gets one, empty texts too."""
     statistics = F.struct(*[column.alias(name) for name, column in text_statistics(F.col(text_col)).items()])
-    points = reduce(Column.__add__, (F.when(_holds(rule, "statistics_."), weight).otherwise(0.0) for rule, weight in model.rules), F.lit(model.constant))
-    return docs.withColumn("statistics_", statistics).withColumn("score", 1 / (1 + F.exp(-points))).drop("statistics_")
+
+    def score(found: Column) -> Column:
+        points = reduce(Column.__add__, (F.when(_holds(rule, found), weight).otherwise(0.0) for rule, weight in model.rules), F.lit(model.constant))
+        return 1 / (1 + F.exp(-points))
+
+    # A lambda's argument is computed once, however many rules read it.
+    return docs.withColumn("score", F.transform(F.array(statistics), score)[0])
 
 
 def tree_rules(description: str) -> list[Rule]:
@@ -91,5 +97,7 @@ def tree_rules(description: str) -> list[Rule]:
     return rules
 
 
-def _holds(rule: Rule, prefix: str = "") -> Column:
-    return reduce(Column.__and__, (F.col(prefix + name) > bound if above else F.col(prefix + name) <= bound for name, above, bound in rule))
+def _holds(rule: Rule, statistics: Column | None = None) -> Column:
+    """Whether a row keeps a rule; the statistics are its columns or the fields of a struct."""
+    values = [(F.col(name) if statistics is None else statistics[name], above, bound) for name, above, bound in rule]
+    return reduce(Column.__and__, (value > bound if above else value <= bound for value, above, bound in values))
