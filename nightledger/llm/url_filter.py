@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     lines = cut_lineage(ruled.groupBy("line").agg(F.count_if(F.col("action") == "allow").alias("allow"), F.count_if(F.col("action") == "block").alias("block")))
     scores = cut_lineage(_scores(lines))
     middles = scores.agg(*[F.percentile_approx(F.when(F.col(kind) > 0, F.col("ratio")), 0.5) for kind in ("allow", "block")]).first()
-    threshold = float("-inf") if None in middles else sum(middles) / 2
+    threshold = float("-inf") if None in tuple(middles) else sum(middles) / 2
     scored = ruled.join(scores.select("line", (F.col("ratio") - threshold).alias("score")), "line", "left")
     judged = F.when((F.concat("host", "path") != "") & (F.col("score") >= 0), "allow").otherwise("block")
     verdict = F.coalesce("action", judged)
