@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from nightledger.plans.rooms import room_lifecycle
 CATEGORICAL = ("checkin_weekday", "checkin_month", "stay_band", "room_type", "property_city", "property_name")
 # Upper bounds (nights) of the stay-length bands used as a categorical feature.
 STAY_BANDS = (1, 2, 4, 7, 14, 30, 90)
+# Values are hashed into this many features, so the model's size doesn't grow with the number of properties.
+HASHED_FEATURES = 1 << 16
 
 
 def _room_features(stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
@@ -67,13 +69,9 @@ def cancellation_features(current: DataFrame, stg_rooms: DataFrame, stg_properti
 
 
 def cancellation_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=["log_nights"] + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
+    hasher = FeatureHasher(inputCols=["log_nights", *CATEGORICAL], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def train_cancellation_model(features: DataFrame, split_day: dt.date, model_path: str | None) -> PipelineModel:
@@ -109,8 +107,9 @@ def occupancy_forecast(monthly: DataFrame, as_of: dt.date, horizon: int = 6) ->
 
     History is the months before as_of's month. The forecast blends the same
     month one year earlier (seasonality) with the mean of the last three
-    history months (level), using whichever exist. Runs on the monthly mart,
-    whose size is names x months.
+    history months (level), using whichever exist. Months without an available
+    room, as after the end of a lease, get no forecast. Runs on the monthly
+    mart, whose size is names x months.
     """
     first = F.trunc(F.lit(as_of), "month")
     history = monthly.where(F.col("month") < first).select(
@@ -123,11 +122,8 @@ def occupancy_forecast(monthly: DataFrame, as_of: dt.date, horizon: int = 6) ->
         .groupBy("property_name")
         .agg(F.avg("rate").alias("level"), F.max("month").alias("last_month"))
     )
-    targets = recent.select(
-        "property_name",
-        "level",
-        F.explode(F.sequence(first, F.add_months(first, horizon - 1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
+    ahead = (F.col("month") >= first) & (F.col("month") < F.add_months(first, horizon)) & (F.col("available_room_days") > 0)
+    targets = monthly.where(ahead).select("property_name", "month").join(recent, "property_name")
     seasonal = history.select(
         "property_name", F.add_months("month", 12).alias("month"), F.col("rate").alias("last_year")
     )
@@ -202,24 +198,25 @@ def booking_anomaly_scores(stg_tenancies: DataFrame, stg_rooms: DataFrame, stg_p
 def tenant_features(current: DataFrame, stg_rooms: DataFrame, stg_properties: DataFrame) -> DataFrame:
     """Per tenant: stays, mean nights, stays per active year, distinct properties, cancellation share."""
     b = current.where(F.col("tenant_id").isNotNull() & F.col("check_in_date").isNotNull())
-    rooms = room_lifecycle(stg_rooms, stg_properties).select("room_id", "property_id").distinct()
-    j = b.join(rooms, "room_id", "left")
     nights = F.when(F.col("check_out_date") > F.col("check_in_date"), F.datediff("check_out_date", "check_in_date"))
-    agg = j.groupBy("tenant_id").agg(
+    stays = b.groupBy("tenant_id").agg(
         F.countDistinct("id").alias("bookings"),
         F.avg(F.when(~is_cancelled("status"), nights)).alias("mean_nights"),
-        F.countDistinct("property_id").alias("properties"),
         F.avg(is_cancelled("status").cast("double")).alias("cancel_share"),
         F.min("check_in_date").alias("first"),
         F.max("check_in_date").alias("last"),
     )
+    # A room may name several properties, which must not repeat its bookings.
+    rooms = room_lifecycle(stg_rooms, stg_properties).select("room_id", "property_id").distinct()
+    visited = b.select("tenant_id", "room_id").distinct().join(rooms, "room_id")
+    agg = stays.join(visited.groupBy("tenant_id").agg(F.countDistinct("property_id").alias("properties")), "tenant_id", "left")
     years = F.greatest(F.datediff("last", "first") / 365.25, F.lit(1.0))
     return agg.select(
         "tenant_id",
         F.col("bookings").cast("long"),
         F.coalesce("mean_nights", F.lit(0.0)).alias("mean_nights"),
         (F.col("bookings") / years).alias("bookings_per_year"),
-        F.col("properties").cast("long"),
+        F.coalesce("properties", F.lit(0)).cast("long").alias("properties"),
         "cancel_share",
     )
 

@@ -448,6 +448,9 @@ def export_profile(properties: DataFrame, rooms: DataFrame, tenancies: DataFrame
             )
         ).select("cell.column_name", "cell.value")
         per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        # A null counted zero times gives the columns of an empty table their row.
+        names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+        per_value = per_value.unionByName(names.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n")))
         stats = per_value.groupBy("column_name").agg(
             F.sum("n").alias("rows"),
             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),

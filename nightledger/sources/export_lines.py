@@ -97,7 +97,8 @@ def delta_records(lines: DataFrame, collection: str) -> DataFrame:
     Adds line_id, exported_at and ``instant`` (epoch microseconds): the
     updatedAt text read as an instant, or epoch milliseconds when it is a
     JSON number, or exported_at read as UTC when neither gives an instant.
-    A numeric updatedAt becomes the text of its UTC day.
+    A numeric updatedAt becomes the text of its UTC day. Keys that the export
+    doesn't declare are in other_fields, as (snake_case name, value as text).
     """
     fields = COLLECTION_FIELDS[collection]
     p = parse_lines(lines.where(F.col("collection") == collection)).where(F.col("valid"))
@@ -109,8 +110,10 @@ def delta_records(lines: DataFrame, collection: str) -> DataFrame:
     day = F.date_from_unix_date(F.floor(millis / 86_400_000).cast("int")).cast("string")
     texts = {f: value_text(v) for f, v in values.items()}
     texts["updatedAt"] = F.coalesce(day, texts["updatedAt"])
+    others = F.filter("entries", lambda e: ~e["k"].isin([snake_case_name(f) for f in fields]))
     return p.select(
         *[texts[f].alias(f) for f in fields],
+        F.transform(others, lambda e: F.struct(e["k"].alias("name"), value_text(e["v"]).alias("value"))).alias("other_fields"),
         "line_id",
         "exported_at",
         instant.alias("instant"),

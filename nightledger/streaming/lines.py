@@ -65,10 +65,10 @@ INGESTED_SCHEMA = StructType(
 
 
 def raw_delta_table(lines: DataFrame, collection: str) -> DataFrame:
-    """Valid lines of a collection as raw delta rows: snake_case fields as text."""
+    """Valid lines of a collection as raw delta rows: snake_case fields as text, undeclared ones in other_fields."""
     fields = COLLECTION_FIELDS[collection]
     recs = delta_records(lines, collection)
-    return recs.select(*[F.col(f).alias(snake_case_name(f)) for f in fields], "line_id", "exported_at")
+    return recs.select(*[F.col(f).alias(snake_case_name(f)) for f in fields], "other_fields", "line_id", "exported_at")
 
 
 def ingest_batch(out_root: str):
@@ -110,7 +110,10 @@ COUNTS_SCHEMA = StructType(
 
 def hourly_counts(lines: DataFrame) -> DataFrame:
     v = quarantine_export_lines(lines)
-    return v.groupBy(F.date_trunc("hour", "exported_at").cast("timestamp_ntz").alias("window_start"), "collection").agg(
+    at = F.col("exported_at")
+    # date_trunc would read the time in the session's zone, where clock changes move an hour.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
+    return v.groupBy(hour.alias("window_start"), "collection").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("valid").cast("long")).alias("valid_lines")
     )
 
