@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.session import cut_lineage
+from nightledger.session import cut_lineage, with_known_size
 
 #: Fingerprints that a merged run holds on average.
 RUN_LENGTH = 4096
@@ -47,14 +47,16 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that stay: one for each distinct text, with the largest id."""
-    text = F.coalesce(text_col, F.lit(""))
-    marked = docs.withColumn("text_sha256_", F.sha2(text, 256))
-    dropped = exact_duplicate_groups(docs, id_col, text_col).where("group_size > 1")
-    # A repeated row can't be told from its twin, so one row is taken for each text of more than one row.
-    keys = dropped.select(F.col("text_sha256").alias("text_sha256_")).distinct()
-    single = marked.join(keys, "text_sha256_", "left_anti")
-    several = marked.join(dropped.where("kept").select(F.col("text_sha256").alias("text_sha256_"), F.col(id_col)).distinct(), ["text_sha256_", id_col], "left_semi")
-    return single.select(docs.columns).unionByName(several.dropDuplicates(["text_sha256_"]).select(docs.columns))
+    copies = exact_duplicate_groups(docs, id_col, text_col).where("group_size > 1")
+    pairs = copies.groupBy(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest")).agg(F.first("kept").alias("kept"), F.count("*").alias("times"))
+    # Ids spread evenly where one text may have most rows, and with a short list no text is shuffled.
+    pairs = with_known_size(pairs.where("not kept or times > 1"))
+    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+    listed = docs[id_col].eqNullSafe(pairs["id"]) & (digest == pairs["digest"])
+    # A repeated row can't be told from its twin, so one of them is taken.
+    twins = docs.join(pairs.where("kept"), listed, "left_semi")
+    single = twins.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), digest.alias("digest")).dropDuplicates(["id", "digest"])
+    return docs.join(pairs, listed, "left_anti").unionByName(single.select("row.*"))
 
 
 def repeated_fingerprints(hashed: DataFrame) -> DataFrame:
