@@ -28,7 +28,8 @@ PREFIX_BYTES = (4, 5, 6)
 TABLE_BITS = 22
 #: Documents that a word or stem must explain to count as toxic, and its largest share of harmless documents.
 LEAST_SUPPORT, MOST_HARMLESS = 3, 0.02
-STEPS = 30
+#: Documents of one training step, which bounds its arrays, and the least numbers of passes over all documents and of steps.
+BATCH, PASSES, STEPS = 500, 5, 30
 
 
 class ToxicityModel(NamedTuple):
@@ -47,17 +48,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_
     for _, part in slices(rows["text"].combine_chunks()):
         found, words = _features(part)
         features += [found[:, a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-    signs = _telling_features(features, toxic)
-    chosen = _balanced(toxic)
-    flat = np.concatenate([features[i] for i in chosen] or [np.empty((4, 0), np.int32)], axis=1)
-    bounds = np.cumsum([0, *(features[i].shape[1] for i in chosen)])
-    truth = np.isin(flat, signs).any(axis=0) & np.repeat(toxic[chosen], np.diff(bounds))
-    model = _fit_chain(flat, bounds, truth)
-    evidence = []
-    for start in range(0, len(features), 200):
-        part = features[start : start + 200]
-        ends = np.cumsum([0, *(f.shape[1] for f in part)])
-        evidence.append(_evidence(_marginals(model, np.concatenate(part, axis=1), ends), ends))
+    model = _fit_chain(features, toxic, _telling_features(features, toxic))
+    evidence = [_evidence(_marginals(model, flat, bounds), bounds) for _, flat, bounds in _batches(features, np.arange(len(features)))]
     return model._replace(document=_fit_logistic(np.concatenate(evidence or [np.empty((0, 3))]), toxic))
 
 
@@ -115,9 +107,11 @@ def _telling_features(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarr
     return np.array(found, np.int64)
 
 
-def _balanced(toxic: np.ndarray) -> np.ndarray:
-    """All toxic documents and as many others, up to 500 of each."""
-    return np.concatenate([np.flatnonzero(toxic)[:500], np.flatnonzero(~toxic)[:500]])
+def _batches(features: list[np.ndarray], order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which documents, their words end to end, and where each document starts and ends in them."""
+    for start in range(0, len(order), BATCH):
+        part = order[start : start + BATCH]
+        yield part, np.concatenate([features[i] for i in part], axis=1), np.cumsum([0, *(features[i].shape[1] for i in part)])
 
 
 def _steps(model: ToxicityModel, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -171,29 +165,42 @@ def _marginals(model: ToxicityModel, features: np.ndarray, bounds: np.ndarray) -
     return both[:, 1] / both.sum(axis=1)
 
 
-def _fit_chain(features: np.ndarray, bounds: np.ndarray, truth: np.ndarray) -> ToxicityModel:
-    """Gradient ascent on the likelihood of the word labels, with steps scaled by past gradients."""
+def _fit_chain(features: list[np.ndarray], toxic: np.ndarray, signs: np.ndarray) -> ToxicityModel:
+    """Gradient ascent on the likelihood of the word labels, with steps scaled by past gradients.
+
+    Every pass takes all documents, in batches drawn anew.
+    """
     model = ToxicityModel(np.zeros(1 << TABLE_BITS), np.array([[0.0, -3.0], [0.0, -3.0]]), np.array([0.0, -3.0]), np.zeros(3))
-    used, place = np.unique(features, return_inverse=True)
-    place = place.reshape(features.shape)
-    past, past_moves = np.full(len(used), 1e-6), np.full((2, 2), 1e-6)
-    starts = np.zeros(features.shape[1], bool)
-    starts[bounds[:-1][np.diff(bounds) > 0]] = True
-    inner = np.flatnonzero(~starts)
-    for _ in range(STEPS if features.size else 0):
-        steps = _steps(model, features, bounds)
-        before, after = _messages(steps)
-        both = before * after
-        error = truth - both[:, 1] / both.sum(axis=1)
-        gradient = sum(np.bincount(p, error, len(used)) for p in place) - 0.01 * model.weights[used]
-        past += gradient**2
-        model.weights[used] += 0.5 * gradient / np.sqrt(past)
-        pairs = before[inner - 1][:, :, None] * steps[inner] * after[inner][:, None, :]
-        expected = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        seen = np.bincount(2 * truth[inner - 1] + truth[inner], minlength=4).reshape(2, 2)
-        move = seen - expected - 0.1 * model.moves
-        past_moves += move**2
-        model.moves[:] += 0.1 * move / np.sqrt(past_moves)
+    telling = np.zeros(1 << TABLE_BITS, bool)
+    telling[signs] = True
+    past, past_moves = np.full(1 << TABLE_BITS, 1e-6), np.full((2, 2), 1e-6)
+    draw, share = np.random.default_rng(0), BATCH / max(BATCH, len(features))
+    place = np.zeros(1 << TABLE_BITS, np.int32)
+    for _ in range(max(PASSES, int(np.ceil(STEPS * share)))):
+        for documents, flat, bounds in _batches(features, draw.permutation(len(features))):
+            if not flat.size:
+                continue
+            present = np.zeros(1 << TABLE_BITS, bool)
+            present[flat] = True
+            used = np.flatnonzero(present)
+            place[used] = np.arange(len(used))
+            truth = telling[flat].any(axis=0) & np.repeat(toxic[documents], np.diff(bounds))
+            starts = np.zeros(flat.shape[1], bool)
+            starts[bounds[:-1][np.diff(bounds) > 0]] = True
+            inner = np.flatnonzero(~starts)
+            steps = _steps(model, flat, bounds)
+            before, after = _messages(steps)
+            both = before * after
+            error = truth - both[:, 1] / both.sum(axis=1)
+            gradient = sum(np.bincount(place[row], error, len(used)) for row in flat) - 0.01 * share * model.weights[used]
+            past[used] += gradient**2
+            model.weights[used] += 0.5 * gradient / np.sqrt(past[used])
+            pairs = before[inner - 1][:, :, None] * steps[inner] * after[inner][:, None, :]
+            expected = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+            seen = np.bincount(2 * truth[inner - 1] + truth[inner], minlength=4).reshape(2, 2)
+            move = seen - expected - 0.1 * share * model.moves
+            past_moves += move**2
+            model.moves[:] += 0.1 * move / np.sqrt(past_moves)
     return model._replace(weights=model.weights.astype(np.float32))
 
 

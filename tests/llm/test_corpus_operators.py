@@ -156,6 +156,15 @@ def test_toxic_words_are_found_in_new_documents(spark):
     assert drop_toxic(docs, model).count() == sum(r.score < 0.5 for r in rows.values())
 
 
+def test_toxic_words_of_the_last_training_rows_count(spark):
+    # Invented words stand for insults; one of them occurs only after hundreds of other toxic documents.
+    texts = [f"{text} {'grubble' if i < 1200 else 'snorkwit'}" if i % 2 else text for i, text in enumerate(sentences(13, 1260, 12))]
+    docs = documents(spark, texts).coalesce(1)
+    model = fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(1260)], "doc_id long, toxic int"))
+    new = documents(spark, [f"{text} {word}" for text in sentences(14, 10, 12) for word in ("grubble", "snorkwit", "w1")])
+    assert [r.score >= 0.5 for r in toxic_spans(new, model).orderBy("doc_id").collect()] == [True, True, False] * 10
+
+
 def test_quality_rules(spark):
     good = sentences(11, 120, 40)
     bad = [" ".join(w + "###" for w in t.split()) for t in sentences(12, 60, 40)]
