@@ -27,8 +27,10 @@ RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
 SIMILAR = 0.75
 MAX_WINDOW = 128
-#: Benchmark items sent to the tasks at once.
-ITEMS_AT_ONCE = 20_000
+#: Bytes of benchmark text sent to the tasks at once; an index takes about ten times as much.
+BYTES_AT_ONCE = 8 << 20
+#: Pairs of windows compared at once, which bounds the working arrays for texts that repeat themselves.
+PAIRS_AT_ONCE = 1 << 20
 
 #: The eight bits of a byte as eight byte-wide counters in one 64-bit value.
 _COUNTERS = np.array([sum((byte >> k & 1) << (8 * k) for k in range(8)) for byte in range(256)], np.uint64)
@@ -55,7 +57,7 @@ def contaminated_documents(
     and null texts are never found; a repeated item is reported for each of its rows with a different id.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
-    parts = -(-items.count() // ITEMS_AT_ONCE)
+    parts = -(-(items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // BYTES_AT_ONCE)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, item {items.schema['item'].dataType.simpleString()}, similarity double, first_word long"
     found = [rows.mapInArrow(_search(items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow(), items.schema["item"].dataType), schema) for part in range(parts)]
@@ -132,15 +134,15 @@ def _index(items: list[np.ndarray], size: int) -> _Index:
     for number, item in enumerate(items):
         if _window_size(len(item)) == size:
             found = window_prints(item, [size])[size]
-            at = np.unique(np.append(np.arange(0, len(found), max(1, size // 4)), len(found) - 1))
-            prints.append(found[at])
-            owners.append(np.full(len(at), number))
-            offsets.append(at)
+            # Between edits a copy may keep a single whole window, so each one counts.
+            prints.append(found)
+            owners.append(np.full(len(found), number, np.int32))
+            offsets.append(np.arange(len(found), dtype=np.int32))
     joined = np.concatenate(prints)
     blocks = []
     for k in range(RADIUS + 1):
         value = (joined >> np.uint64(BLOCK_BITS * k)).astype(np.uint16)
-        blocks.append((np.argsort(value, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(value, minlength=1 << BLOCK_BITS))])))
+        blocks.append((np.argsort(value, kind="stable").astype(np.int32), np.concatenate([[0], np.cumsum(np.bincount(value, minlength=1 << BLOCK_BITS))])))
     return _Index(joined, np.concatenate(owners), np.concatenate(offsets), blocks)
 
 
@@ -151,20 +153,25 @@ def _candidates(prints: dict[int, np.ndarray], indexes: dict[int, _Index]) -> It
         for k, (order, starts) in enumerate(index.blocks):
             value = (prints[size] >> np.uint64(BLOCK_BITS * k)).astype(np.uint16)
             length = (starts[1:] - starts[:-1])[value]
-            at = np.flatnonzero(length)
-            length = length[at]
-            if not len(at):
-                continue
-            ends = np.cumsum(length)
-            window = order[np.arange(ends[-1]) + np.repeat(starts[value[at]] - (ends - length), length)]
-            at = np.repeat(at, length)
-            near = np.bitwise_count(prints[size][at] ^ index.prints[window]) <= RADIUS
-            at, window = at[near], window[near]
-            seen.append(np.stack([at - index.offset[window], at, index.item[window]], axis=1))
+            found = np.flatnonzero(length)
+            total = np.cumsum(length[found])
+            cuts = np.searchsorted(total, np.arange(PAIRS_AT_ONCE, total[-1], PAIRS_AT_ONCE)) if len(found) else []
+            for at in np.split(found, cuts):
+                if not len(at):
+                    continue
+                ends = np.cumsum(length[at])
+                window = order[np.arange(ends[-1]) + np.repeat(starts[value[at]] - (ends - length[at]), length[at])]
+                at = np.repeat(at, length[at])
+                near = np.bitwise_count(prints[size][at] ^ index.prints[window]) <= RADIUS
+                at, window = at[near], window[near]
+                seen.append(_each_start_once(np.stack([at - index.offset[window], at, index.item[window]], axis=1)))
         if seen:
-            rows = np.concatenate(seen)
-            _, first = np.unique(rows[:, [0, 2]], axis=0, return_index=True)
-            yield from (((int(a), int(b)), int(c)) for a, b, c in rows[first])
+            yield from (((int(a), int(b)), int(c)) for a, b, c in _each_start_once(np.concatenate(seen)))
+
+
+def _each_start_once(rows: np.ndarray) -> np.ndarray:
+    """One of the rows (start, word, item) for each start and item."""
+    return rows[np.unique(rows[:, [0, 2]], axis=0, return_index=True)[1]]
 
 
 def _bag(words: np.ndarray) -> dict[bytes, int]:

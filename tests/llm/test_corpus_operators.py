@@ -103,6 +103,16 @@ def test_benchmark_passages(spark):
     assert drop_contaminated(docs, benchmark).count() == len(texts) - 2
 
 
+def test_benchmark_passages_with_evenly_spread_edits(spark):
+    items = sentences(15, 400, 80, words=100_000)
+    copies = [t.split() for t in items]
+    for i, words in enumerate(copies):
+        words[26] = words[53] = f"edit{i}"
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contaminated_documents(documents(spark, [" ".join(words) for words in copies]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(400)}
+
+
 def test_mixture_meets_its_targets(spark):
     texts = [*sentences(3, 150, 40), *sentences(4, 30, 300), *ODD]
     docs = documents(spark, texts, ("b", "a", "a", "a", None, "c"))
