@@ -28,12 +28,13 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, lines: Column, host: Column, id_col: str, max_share: float = 0.3, least_pages: int = 5
+    pages: DataFrame, lines: Column, host: Column, id_col: str, max_share: float = 0.3, least_pages: int = 2
 ) -> DataFrame:
     """One row per row of `pages`: id, host, text (its remaining lines), n_lines and n_dropped.
 
-    A line goes if more than `max_share` of the host's pages have it, and at least `least_pages` do. Repeats on one
-    page count once. Rows count as pages even if they repeat an id; a null host is a host of its own.
+    A line goes if more than `max_share` of the host's pages have it, and at least `least_pages` do: a line on one
+    page alone is no repeat. Repeats on one page count once. Rows count as pages even if they repeat an id; a null
+    host is a host of its own.
     """
     # Parsing costs the most, so it happens once; what follows reads only the columns it needs.
     split = with_known_size(pages.select(F.col(id_col), host.alias("host"), lines.alias("lines")))

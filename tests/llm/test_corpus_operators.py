@@ -203,7 +203,15 @@ def test_boilerplate_lines(spark):
     rows = [(i, "a" if i < 10 else "b", f"<head>x</head><p>menu</p>text {i}<br><i>rare</i>" if i != 3 else None) for i in range(14)]
     pages = spark.createDataFrame(rows, "page_id long, host string, html string")
     got = {r.page_id: (r.text, r.n_dropped) for r in drop_boilerplate_lines(pages, html_lines(F.col("html")), F.col("host"), "page_id").collect()}
-    assert got[0] == ("text 0", 2) and got[3] == ("", 0) and got[12] == ("menu\ntext 12\nrare", 0)
+    assert got[0] == ("text 0", 2) and got[3] == ("", 0) and got[12] == ("text 12", 2)
+
+
+def test_boilerplate_lines_of_small_sites(spark):
+    # Invented pages: one site of a single page, one of two, and one of ten where two pages share a line.
+    rows = [(0, "one", "menu")] + [(i, "two", f"menu<br>text {i}") for i in (1, 2)] + [(i, "ten", "shared" if i < 5 else f"text {i}") for i in range(3, 13)]
+    pages = spark.createDataFrame(rows, "page_id long, host string, html string")
+    got = {r.page_id: r.text for r in drop_boilerplate_lines(pages, html_lines(F.col("html")), F.col("host"), "page_id").collect()}
+    assert (got[0], got[1], got[2], got[3], got[12]) == ("menu", "text 1", "text 2", "shared", "text 12")
 
 
 def test_license_notices(spark):
