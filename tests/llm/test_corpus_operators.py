@@ -220,6 +220,14 @@ def test_license_notices(spark):
     assert got == {(len(ODD), "MIT"): (1.0, 1), (len(ODD) + 2, "GPL-3.0"): (1.0, 50)}
 
 
+def test_license_notices_of_few_words_and_like_wording(spark):
+    header = "This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by the Free Software Foundation{0} either version {2} of the License"
+    headers = [header.format(";", "", 2), header.format(":", "", 3), header.format(":", "Affero ", 3)]
+    texts = ["some text\nAll rights reserved.", "all rights", *headers, headers[0] + " and more. " + headers[1]]
+    got = {(r.doc_id, r.license, r.containment) for r in license_notices(documents(spark, texts)).collect()}
+    assert got == {(0, "All rights reserved", 1.0), (2, "GPL-2.0", 1.0), (3, "GPL-3.0", 1.0), (4, "AGPL-3.0", 1.0), (5, "GPL-2.0", 1.0), (5, "GPL-3.0", 1.0)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (near_duplicates.near_duplicate_groups(docs), exact_duplicate_groups(docs), mix_sources(docs, (1.0,)), license_notices(docs)):
