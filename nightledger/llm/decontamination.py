@@ -171,7 +171,7 @@ def _candidates(prints: dict[int, np.ndarray], indexes: dict[int, _Index]) -> It
 
 def _each_start_once(rows: np.ndarray) -> np.ndarray:
     """One of the rows (start, word, item) for each start and item."""
-    return rows[np.unique(rows[:, [0, 2]], axis=0, return_index=True)[1]]
+    return rows[np.unique((rows[:, 0] << 32) + rows[:, 2], return_index=True)[1]]
 
 
 def _bag(words: np.ndarray) -> dict[bytes, int]:
