@@ -14,10 +14,13 @@ from nightledger.llm.licenses import license_notices
 from nightledger.llm.mixing import mix_sources
 from nightledger.llm.near_duplicates import near_duplicate_groups
 from nightledger.llm.quality import fit_quality, quality_scores
+from nightledger.llm.repeated_passages import cut_repeated_passages
 from nightledger.llm.samples import held_out
+from nightledger.llm.source_audit import source_divergence
 from nightledger.llm.token_counts import prefix_token_counts, total_tokens
 from nightledger.llm.toxicity import ToxicityModel, fit_toxicity, toxic_spans
 from nightledger.llm.url_filter import judge_urls
+from nightledger.llm.vector_codes import codebooks_digest, encode_vectors, fit_codebooks, with_total_error
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 CONTEXT_TOKENS = 2048
@@ -90,3 +93,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = toxic_spans(table(spark, source_dir, "documents"), toxicity_model(spark, source_dir))
     predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", predicted.alias("predicted"), "toxic_at")
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with its error and that of its label."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors, "vec_id", "embedding")
+    coded = with_total_error(encode_vectors(vectors, books, "embedding"), "label", total_col="label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    cut = cut_repeated_passages(table(spark, source_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_word_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that tell them apart."""
+    return source_divergence(table(spark, source_dir, "documents"))

@@ -48,6 +48,13 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return _powers[base][:size]
 
 
+def hash_runs(letters: np.ndarray, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
+    """Hash each run of 64-bit letter values, from its start to before its stop; equal runs agree wherever they are."""
+    size = len(letters) + 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * _power_table(_BASE, size)[:-1])])
+    return mix((sums[stops] - sums[starts]) * _power_table(_INVERSE, size)[starts])
+
+
 class Words(NamedTuple):
     """Hashes of all words, text after text; text i has the words bounds[i] to bounds[i + 1]."""
 
