@@ -38,10 +38,12 @@ def texts_with_repeats(seed, letters="abcdeÄ漢 "):
     return texts + texts[:5] + [None, "", "a", "a" * 300, "ab" * 100, "ab" * 9]
 
 
-@pytest.mark.parametrize(("length", "slice_bits"), [(20, 20), (20, 8), (3, 20), (1, 20)])
-def test_equals_all_windows(spark, monkeypatch, length, slice_bits):
+@pytest.mark.parametrize(("length", "slice_bits", "sorted_bytes"), [(20, 20, 1 << 20), (20, 8, 200), (20, 20, 0), (3, 20, 300), (1, 20, 1 << 20)])
+def test_equals_all_windows(spark, monkeypatch, length, slice_bits, sorted_bytes):
+    """Also where texts are hashed in small slices, and where few or no stretches are small enough to be sorted."""
     texts = texts_with_repeats(length + slice_bits)
     monkeypatch.setattr(repeated_passages, "SLICE_BITS", slice_bits)
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", sorted_bytes)
     rows = [(i if i % 9 else None, text, 1, 2, 3) for i, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash int, size int, runs int").repartition(4)
     found = cut_repeated_passages(docs, length).collect()
