@@ -39,16 +39,17 @@ def _totals(keys: list[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, li
     return order[starts], [np.add.reduceat(value[order], starts) for value in values]
 
 
-def _count(digest_bits: int, name_terms: bool):
+def _count(digest_bits: int, by_group: bool = True, name_terms: bool = False):
     """Arrow function from (lang, source, text) to how often and in how many texts each group uses a digest.
 
-    With `name_terms`, terms that share a digest are told apart and named.
+    Without `by_group`, all texts count as one group. With `name_terms`, terms that share a digest are told apart and named.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes: dict[tuple[str, str], int] = {}
-            groups = np.array([codes.setdefault(g, len(codes)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)])
+            labels = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
+            groups = np.array([codes.setdefault(label if by_group else ("", ""), len(codes)) for label in labels])
             found = []
             for first, part in slices(batch["text"]):
                 edges = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
@@ -98,13 +99,14 @@ def kept_terms(docs: DataFrame, least_texts: int, digest_bits: int = 64) -> tupl
 
     `docs` has the columns lang, source and text without nulls. Column term is null except for terms that share a digest.
     """
-    kept = cut_lineage(_kept(docs.mapInArrow(_count(digest_bits, False), _COUNTS), least_texts))
+    kept = cut_lineage(_kept(docs.mapInArrow(_count(digest_bits), _COUNTS), least_texts))
     digests = with_known_size(kept.select("digest").distinct())
-    named = docs.mapInArrow(_count(digest_bits, True), _COUNTS).join(digests, "digest", "left_semi")
+    named = docs.mapInArrow(_count(digest_bits, by_group=False, name_terms=True), _COUNTS).join(digests, "digest", "left_semi")
     names = cut_lineage(named.groupBy("digest").agg(F.min("term").alias("name"), F.max("term").alias("last")))
     shared = with_known_size(names.where("name <> last").select("digest"))
     if not shared.isEmpty():
-        split = _kept(named.join(shared, "digest", "left_semi").select("lang", "source", "digest", "term", "times", "texts"), least_texts)
+        counts = docs.mapInArrow(_count(digest_bits, name_terms=True), _COUNTS).join(shared, "digest", "left_semi")
+        split = _kept(counts, least_texts)
         kept = cut_lineage(kept.join(shared, "digest", "left_anti").select(split.columns).union(split))
     return kept, names.select("digest", "name")
 
