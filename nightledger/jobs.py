@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.plans import bookings, calendar, delta, facts, occupancy, quality, rooms, staging
+from nightledger.plans import bookings, calendar, changes, delta, erasure, facts, occupancy, quality, rooms, staging
+from nightledger.session import scratch_path
 from nightledger.sources import export_lines
 from nightledger.sources.tables import Exports, load_export_lines, load_exports
 
@@ -150,6 +151,10 @@ def tenancy_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.tenancy_facts(s.tenancies, s.rooms, s.properties)
 
 
+def facts_in_update_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return facts.facts_in_update_order(tenancy_facts(spark, source_dir))
+
+
 def daily_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
     s = staged(spark, source_dir)
     return occupancy.daily_occupancy(s.properties, s.tenancies)
@@ -282,6 +287,10 @@ def tenant_stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return bookings.tenant_stay_summary(current_tenancies(spark, source_dir))
 
 
+def tenant_return_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bookings.tenant_return_cohorts(current_tenancies(spark, source_dir))
+
+
 def heavy_hitter_tenants(spark: SparkSession, source_dir: str) -> DataFrame:
     return bookings.heavy_hitter_tenants(current_tenancies(spark, source_dir))
 
@@ -308,17 +317,14 @@ def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _current_after_delta_job(spark: SparkSession, source_dir: str, collection: str, table: str | None) -> DataFrame:
-    """Current state after the delta. With a table path (or a session checkpoint folder to hold
-    one), the base export is stored and the delta merged into it in place; otherwise computed directly."""
-    from nightledger.session import checkpoint_dir, scratch_path
+    """Current state after the delta: the base export is stored and the delta merged into it in place.
 
+    `table` is the folder of the stored table, by default a fresh one under the session's checkpoint folder.
+    """
     e = load_exports(spark, source_dir)
     base = {"properties": e.properties, "rooms": e.rooms, "tenancies": e.tenancies}[collection]
     lines = load_export_lines(spark, source_dir)
-    if table is None and checkpoint_dir(spark):
-        table = scratch_path(spark, f"current_{collection}")
-    if table is None:
-        return delta.current_after_delta(base, lines, collection)
+    table = table or scratch_path(spark, f"current_{collection}")
     return delta.current_after_delta_stored(spark, table, base, lines, collection)
 
 
@@ -343,8 +349,26 @@ def tenancy_facts_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return delta.tenancy_facts_current(load_exports(spark, source_dir), load_export_lines(spark, source_dir))
 
 
-def incremental_monthly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delta.incremental_monthly_refresh(load_exports(spark, source_dir), load_export_lines(spark, source_dir))
+def occupancy_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.occupancy_change_report(load_exports(spark, source_dir), load_export_lines(spark, source_dir))
+
+
+def incremental_monthly_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store the monthly mart of the exports, then bring it up to the delta by rewriting only the months it changes.
+
+    `target` is the folder for the mart, by default a fresh one under the session's checkpoint folder.
+    """
+    exports = load_exports(spark, source_dir)
+    target = target or scratch_path(spark, "monthly_mart")
+    changes.build_monthly_mart(spark, exports, target)
+    return changes.refresh_monthly_mart(spark, exports, load_export_lines(spark, source_dir), target)
+
+
+def erase_tenants(spark: SparkSession, source_dir: str, erased: DataFrame, target: str | None = None) -> DataFrame:
+    """Store bookings and export lines without the tenants in `erased` (tenant_id); returns the stored bookings."""
+    tenancies = load_exports(spark, source_dir).tenancies
+    target = target or scratch_path(spark, "erased_tenants")
+    return erasure.erase_tenants(tenancies, load_export_lines(spark, source_dir), erased, target)[0]
 
 
 def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -352,8 +376,6 @@ def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str |
 
     `target` defaults to a fresh folder under the session's checkpoint folder.
     """
-    from nightledger.session import scratch_path
-
     path = target or scratch_path(spark, "partitioned_facts_export")
     s = staged(spark, source_dir)
     facts.write_partitioned_facts(facts.tenancy_facts(s.tenancies, s.rooms, s.properties), path)
@@ -366,14 +388,12 @@ def partitioned_facts_export(spark: SparkSession, source_dir: str, target: str |
 def cancellation_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on bookings checking in before 2026, store the model, score the later bookings.
 
-    The model is stored at `model_path`, else under the session's checkpoint folder when one is set.
+    The model is stored at `model_path`, by default in a fresh folder under the session's checkpoint folder.
     """
     from nightledger.plans import models
-    from nightledger.session import checkpoint_dir, scratch_path
 
     current, rooms_, props = _current_with_dims(spark, source_dir)
-    path = model_path or (scratch_path(spark, "cancellation_model") if checkpoint_dir(spark) else None)
-    return models.cancellation_model(current, rooms_, props, path)
+    return models.cancellation_model(current, rooms_, props, model_path or scratch_path(spark, "cancellation_model"))
 
 
 def occupancy_forecast(

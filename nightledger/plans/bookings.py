@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import UNKNOWN, is_cancelled, ratio_half_up
+from nightledger.operators.frequent import frequent_items
 from nightledger.operators.intervals import merge_runs, months_touched
 from nightledger.operators.latest import latest_tenancy_versions
 from nightledger.plans.rooms import room_lifecycle
 from nightledger.plans.staging import stage_tenancies
+from nightledger.session import cut_lineage
 
 
 def current_tenancies(raw_tenancies: DataFrame) -> DataFrame:
@@ -137,23 +141,39 @@ def tenant_stay_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def tenant_return_cohorts(current: DataFrame) -> DataFrame:
+    """Of the tenants who first checked in in a month, how many check in again in each later month.
+
+    A tenant's check-ins shrink to one set of months before any shuffle, at most one entry for each calendar month.
+    """
+    months = F.collect_set(F.trunc("check_in_date", "month")).alias("months")
+    tenants = tenant_bookings(current).groupBy("tenant_id").agg(months)
+    visits = tenants.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    later = F.round(F.months_between("month", "cohort_month")).cast("int")
+    counts = visits.groupBy("cohort_month", later.alias("months_later")).agg(F.count("*").alias("returned_tenants"))
+    # Every tenant of a cohort checks in in its first month.
+    first = F.max(F.when(F.col("months_later") == 0, F.col("returned_tenants")))
+    sized = counts.withColumn("cohort_tenants", first.over(Window.partitionBy("cohort_month")))
+    share = F.col("returned_tenants") / F.col("cohort_tenants")
+    return sized.select("cohort_month", "months_later", "cohort_tenants", "returned_tenants", share.alias("return_share"))
+
+
 def heavy_hitter_tenants(current: DataFrame, share: float = 0.001) -> DataFrame:
     """Tenants whose nights exceed `share` of all nights, with their nights.
 
-    Per-tenant sums are an ordinary aggregation (map-side combined, memory
-    bounded per task, spilling if needed); the total is a one-row aggregate
-    broadcast to the filter. Counts are exact, so the estimate error is zero.
+    A first pass keeps a sketch of fixed size for each task, whatever the number of tenants, and names every tenant
+    that can exceed the share. Only these few are then counted exactly.
     """
-    nights = tenant_bookings(current).select(
-        "tenant_id", F.datediff("check_out_date", "check_in_date").cast("long").alias("nights")
-    )
-    per_tenant = nights.groupBy("tenant_id").agg(F.sum("nights").alias("nights_estimate"))
-    total = F.broadcast(nights.agg(F.sum("nights").alias("_total")))
-    return (
-        per_tenant.crossJoin(total)
-        .where(F.col("nights_estimate") > F.col("_total") * F.lit(share))
-        .select("tenant_id", F.col("nights_estimate").cast("long"))
-    )
+    nights = cut_lineage(
+        tenant_bookings(current).select(
+            "tenant_id", F.datediff("check_out_date", "check_in_date").cast("long").alias("nights")
+        )
+    )
+    total = nights.agg(F.coalesce(F.sum("nights"), F.lit(0))).first()[0]
+    likely = frequent_items(nights, "tenant_id", "nights", ceil(4 / share)).where(F.col("at_most") > share * total)
+    # Fewer than 2 / share tenants can be likely.
+    counted = nights.join(F.broadcast(likely.select("tenant_id")), "tenant_id").groupBy("tenant_id")
+    return counted.agg(F.sum("nights").alias("nights_estimate")).where(F.col("nights_estimate") > share * total)
 
 
 def continuous_residence_spells(current: DataFrame) -> DataFrame:

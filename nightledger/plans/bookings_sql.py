@@ -59,6 +59,15 @@ SELECT tenant_id, count(*)::BIGINT AS stays, sum(date_diff('day', check_in_date,
 FROM live WHERE tenant_id IS NOT NULL GROUP BY 1
 """
 
+TENANT_RETURN_COHORTS_SQL = _CURRENT + """,
+visits AS (SELECT DISTINCT tenant_id, date_trunc('month', check_in_date)::DATE AS month FROM live WHERE tenant_id IS NOT NULL),
+firsts AS (SELECT tenant_id, min(month) AS cohort_month FROM visits GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS tenants FROM firsts GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_later, any_value(tenants)::BIGINT AS cohort_tenants,
+       count(*)::BIGINT AS returned_tenants, count(*)::DOUBLE / any_value(tenants) AS return_share
+FROM visits JOIN firsts USING (tenant_id) JOIN sizes USING (cohort_month) GROUP BY 1, 2
+"""
+
 HEAVY_HITTER_TENANTS_SQL = _CURRENT + """,
 n AS (SELECT tenant_id, sum(date_diff('day', check_in_date, check_out_date)) AS nights FROM live
       WHERE tenant_id IS NOT NULL GROUP BY 1)

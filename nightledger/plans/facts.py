@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import UNKNOWN
+from nightledger.operators.positions import with_positions
 
 FACT_COLUMNS = (
     "id",
@@ -56,6 +57,15 @@ def tenancy_facts(stg_tenancies: DataFrame, stg_rooms: DataFrame, stg_properties
     )
 
 
+def facts_in_update_order(facts: DataFrame) -> DataFrame:
+    """Facts with their position: oldest update first, unknown updates before all, then by id in code point order.
+
+    The other columns break ties, so even an id with very many rows is spread over tasks unless the rows are equal.
+    """
+    others = [F.col(c) for c in FACT_COLUMNS if c not in ("updated_at", "id")]
+    return with_positions(facts, [F.col("updated_at").asc_nulls_first(), F.col("id").asc(), *others])
+
+
 def with_check_in_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("check_in_month", F.trunc("check_in_date", "month"))
 

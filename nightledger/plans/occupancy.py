@@ -37,6 +37,7 @@ from nightledger.operators.intervals import (
     with_month_masks,
 )
 from nightledger.operators.latest import latest_tenancy_versions
+from nightledger.operators.positions import with_positions
 from nightledger.plans.calendar import lease_bounds, live_calendar_bounds
 from nightledger.plans.rooms import availability_intervals, room_lifecycle
 
@@ -165,14 +166,9 @@ def alltime_occupancy(stg_properties, stg_rooms, stg_tenancies, calendar: str =
 
 
 def alltime_occupancy_ranked(stg_properties, stg_rooms, stg_tenancies) -> DataFrame:
-    """All-time rows with a dense position: highest rounded rate first, ties by name.
-
-    The rows are one per property name, so the global ordering window runs on
-    a small, already aggregated input.
-    """
+    """All-time rows with a dense position: highest rounded rate first, ties by name."""
     totals = alltime_occupancy(stg_properties, stg_rooms, stg_tenancies)
-    order = Window.orderBy(F.desc("occupancy_rate"), F.asc("property_name"))
-    return totals.select(F.row_number().over(order).cast("long").alias("position"), *totals.columns)
+    return with_positions(totals, [F.desc("occupancy_rate"), F.asc("property_name")])
 
 
 def monthly_occupancy_by_room_type(stg_properties, stg_rooms, stg_tenancies) -> DataFrame:

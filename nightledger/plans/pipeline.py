@@ -2,9 +2,9 @@
 
 1. raw: each export folder loaded with its declared schema (FAILFAST),
    snake_case columns, published as raw.properties / raw.rooms / raw.tenancies;
-2. staging: stg_properties, stg_rooms, stg_tenancies and the dim_date
-   calendar, computed from the stored raw tables;
-3. marts: fd_tenancies and fm_occupancy_rate from stored staging, and
+2. staging: stg_properties, stg_rooms and stg_tenancies as catalog views over
+   the stored raw tables, and the dim_date calendar as a table;
+3. marts: fd_tenancies and fm_occupancy_rate from the views, and
    fsum_occupancy_rate rolled up from the stored monthly counts, so the
    room-month work is done once.
 
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import ratio_half_up
-from nightledger.plans import calendar, facts, occupancy, staging
+from nightledger.plans import calendar, facts, occupancy
+from nightledger.plans.staging_views import STAGING_VIEWS, publish_staging_views
 from nightledger.sources import catalog
-from nightledger.sources.jsonl import COLLECTIONS, load_raw, raw_to_export_names
+from nightledger.sources.jsonl import COLLECTIONS, load_raw
 
 RAW, STAGING, MARTS = "raw", "staging", "marts"
 
@@ -64,28 +65,21 @@ def alltime_from_monthly(monthly: DataFrame) -> DataFrame:
 def full_refresh(spark: SparkSession, jsonl_dir: str, target_root: str) -> DataFrame:
     """Rebuild all ten relations in order; returns (relation, rows) for each."""
     ingest_export_files(spark, jsonl_dir, target_root)
-
-    def raw(name: str) -> DataFrame:
-        return raw_to_export_names(catalog.read_current(spark, target_root, RAW, name), name)
-
-    catalog.publish(staging.stage_properties(raw("properties")), target_root, STAGING, "stg_properties")
-    catalog.publish(staging.stage_rooms(raw("rooms")), target_root, STAGING, "stg_rooms")
-    catalog.publish(staging.stage_tenancies(raw("tenancies")), target_root, STAGING, "stg_tenancies")
-
-    def stored(namespace: str, name: str) -> DataFrame:
-        return catalog.read_current(spark, target_root, namespace, name)
-
-    props, rooms_, tenancies = (stored(STAGING, n) for n in ("stg_properties", "stg_rooms", "stg_tenancies"))
+    catalog.ensure_namespace(spark, target_root, STAGING)
+    publish_staging_views(spark, RAW, STAGING)
+    props, rooms_, tenancies = (spark.table(f"{STAGING}.{view}") for view in STAGING_VIEWS)
     catalog.publish(calendar.date_dimension(props), target_root, STAGING, "dim_date")
     catalog.publish(facts.tenancy_facts(tenancies, rooms_, props), target_root, MARTS, "fd_tenancies")
     catalog.publish(occupancy.monthly_occupancy(props, rooms_, tenancies), target_root, MARTS, "fm_occupancy_rate")
-    monthly = stored(MARTS, "fm_occupancy_rate")
+    monthly = catalog.read_current(spark, target_root, MARTS, "fm_occupancy_rate")
     catalog.publish(alltime_from_monthly(monthly), target_root, MARTS, "fsum_occupancy_rate")
     return relation_counts(spark, target_root)
 
 
 def relation_counts(spark: SparkSession, target_root: str) -> DataFrame:
-    rows = [
-        (name, catalog.read_current(spark, target_root, namespace, name).count()) for namespace, name in RELATIONS
-    ]
+    def rows_of(namespace: str, name: str) -> int:
+        view = name in STAGING_VIEWS
+        return (spark.table(f"{namespace}.{name}") if view else catalog.read_current(spark, target_root, namespace, name)).count()
+
+    rows = [(name, rows_of(namespace, name)) for namespace, name in RELATIONS]
     return spark.createDataFrame(rows, "relation string, rows bigint")

@@ -116,7 +116,7 @@ def date_format_class(value) -> F.Column:
     v = F.col(value) if isinstance(value, str) else value
     return (
         F.when(v.isNull(), "null")
-        .when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), "date")
+        .when(v.rlike(r"^\d{4}-\d{2}-\d{2}\z"), "date")
         .when(v.rlike(r"^\d{4}-\d{2}-\d{2}T"), "iso")
         .when(v.rlike(r"^\d{4}-\d{2}-\d{2} "), "space")
         .otherwise("other")

@@ -20,9 +20,12 @@ from nightledger.sources.schemas import COLLECTION_FIELDS
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+#: ASCII white space around a line; trimming by characters takes one step for each, however long a run is.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trimmed_body(body="body") -> Column:
-    b = F.col(body) if isinstance(body, str) else body
-    return F.regexp_replace(b, r"^\s+|\s+$", "")
+    return F.btrim(F.col(body) if isinstance(body, str) else body, F.lit(WHITE_SPACE))
 
 
 def is_single_object(text: Column, parsed: Column) -> Column:

@@ -28,29 +28,20 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_export_jsonl(spark: SparkSession, folder: str, collection: str) -> DataFrame:
-    """One export folder as a DataFrame with the export's raw field names; blank lines are skipped."""
+def read_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line): the lines of a folder that are not blank; reading one that isn't exactly one JSON object fails."""
     lines = spark.read.text(folder).select(trimmed_body("value").alias("line")).where("line != ''")
     single = is_single_object(F.col("line"), F.try_parse_json("line"))
     failure = F.raise_error(F.concat(F.lit("not exactly one JSON object: "), F.substring("line", 1, 200)))
-    checked = F.when(single, F.col("line")).otherwise(failure)
-    record = F.from_json(checked, COLLECTION_SCHEMAS[collection], {"mode": "FAILFAST"})
-    return lines.select(record.alias("record")).select("record.*")
+    return lines.select(F.when(single, F.col("line")).otherwise(failure).alias("line"))
 
 
-def read_jsonl_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """JSONL with columns inferred from the data: the union of keys over all lines, so a key
-    absent from some lines is still a column. Values are read as text, like the exports."""
-    return spark.read.option("primitivesAsString", "true").option("mode", "FAILFAST").json(folder)
+def read_export_jsonl(spark: SparkSession, folder: str, collection: str) -> DataFrame:
+    """One export folder as a DataFrame with the export's raw field names; blank lines are skipped."""
+    record = F.from_json("line", COLLECTION_SCHEMAS[collection], {"mode": "FAILFAST"})
+    return read_checked_lines(spark, folder).select(record.alias("record")).select("record.*")
 
 
 def load_raw(spark: SparkSession, jsonl_dir: str, collection: str) -> DataFrame:
     """Raw table of one collection: declared schema, snake_case columns."""
     return snake_case_columns(read_export_jsonl(spark, f"{jsonl_dir.rstrip('/')}/{collection}", collection))
-
-
-def raw_to_export_names(raw: DataFrame, collection: str) -> DataFrame:
-    """Rename raw snake_case columns back to the export field names staging expects."""
-    fields = COLLECTION_SCHEMAS[collection].fieldNames()
-    by_snake = {snake_case_name(f): f for f in fields}
-    return raw.select(*[raw[c].alias(by_snake[c]) for c in raw.columns if c in by_snake])

@@ -3,6 +3,7 @@ their stated error bounds. Input rows are made up for the tests."""
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from export_tables import data_dir, duck_over
 from nightledger import jobs
 from nightledger.operators.components import connected_components
+from nightledger.operators.frequent import frequent_items
+from nightledger.operators.positions import with_positions
 from nightledger.plans import bookings_sql, quality
 from nightledger.plans.staging import stage_tenancies
 
@@ -120,6 +123,30 @@ def test_heavy_hitters_include_the_corporate_account(spark):
     assert "u_5f1e0c2a9b7d4e6f80a1c3d2" in {r.tenant_id for r in rows}
 
 
+@pytest.mark.parametrize("counters", [1, 5, 40])
+def test_frequent_items_bounds_hold(spark, counters):
+    draw = random.Random(counters)
+    rows = [(f"i{int(draw.paretovariate(0.7))}" if draw.random() < 0.98 else None, draw.randrange(1, 9)) for _ in range(5000)]
+    true = Counter()
+    for item, weight in rows:
+        true[item] += weight
+    del true[None]
+    found = frequent_items(spark.createDataFrame(rows, "item string, weight int").repartition(3), "item", "weight", counters).collect()
+    slack = sum(true.values()) / (counters + 1)
+    assert len(found) <= 3 * counters
+    assert {i for i, n in true.items() if n > slack} <= {r["item"] for r in found}
+    assert all(r.at_least <= true[r["item"]] <= r.at_most <= r.at_least + slack for r in found)
+
+
+def test_positions_have_no_gaps_over_many_partitions(spark):
+    rows = [(i % 7 or None, f"é{i % 50}", i) for i in range(1000)] * 2
+    placed = with_positions(spark.createDataFrame(rows, "a int, b string, c int").repartition(9), [F.col("a").asc_nulls_first(), F.desc("b")])
+    found = sorted(placed.collect())
+    assert [r.position for r in found] == list(range(1, 2001))
+    assert [(r.a, r.b) for r in found] == [(a, b) for a, b, _ in sorted(sorted(rows, key=lambda r: r[1], reverse=True), key=lambda r: r[0] or 0)]
+    assert with_positions(placed.where("false"), [F.col("a")], "place").count() == 0
+
+
 def test_cancellation_model_quality(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

@@ -8,6 +8,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -135,14 +136,31 @@ def test_stored_merge_equals_direct_and_is_idempotent(spark):
     assert again == direct
 
 
-def test_inferred_jsonl_has_every_key(spark):
-    from nightledger.sources.jsonl import read_jsonl_inferred
-
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_jsonl(folder, "rooms", [{"_id": "r_1", "type": "studio"}, {"_id": "r_2", "deletedAt": "2030-01-01", "floor": 3}])
-    df = read_jsonl_inferred(spark, f"{folder}/rooms")
-    assert sorted(df.columns) == ["_id", "deletedAt", "floor", "type"]
-    assert {r._id: r.floor for r in df.collect()} == {"r_1": None, "r_2": "3"}
+def test_inferred_load_types_columns_by_every_value(spark, tmp_path):
+    from nightledger.sources.inferred import load_inferred
+
+    write_jsonl(str(tmp_path), "rooms", [
+        {"_id": "r_1", "day": "2030-01-01", "at": "2030-01-01", "odd": "2030-01-01", "a.b `c`": "x", "none": None},
+        {"_id": "r_2", "day": None, "at": "2030-01-01T10:00:00+08:00", "odd": "2030-02-30", "floor": 3, "deep": {"a": [1]}},
+        {"_id": "r_2", "day": "2030-01-02", "at": "2030-01-01 10:00:00.5"},
+    ], ["", "   "])
+    for _ in range(2):
+        found = load_inferred(spark, str(tmp_path / "rooms"), str(tmp_path / "tables"), "rooms_found")
+    assert {tuple(r) for r in found.collect()} == {
+        ("_id", "string", 3), ("day", "date", 2), ("at", "timestamp", 3), ("odd", "string", 2), ("floor", "string", 1),
+        ("deep", "string", 1), ("a.b `c`", "string", 1),
+    }
+    stored = catalog.read_current(spark, str(tmp_path / "tables"), "inferred", "rooms_found")
+    assert stored.count() == 3
+    assert stored.selectExpr("min(unix_micros(at))", "max(deep)").first() == (1893456000000000, '{"a":[1]}')
+
+
+def test_line_with_a_million_blanks_is_read_at_once(spark, tmp_path):
+    blanks = " " * 1_000_000
+    write_jsonl(str(tmp_path), "rooms", [{"_id": "r_1", "type": f"a{blanks}b"}], [blanks + '{"_id": "r_2"}' + blanks])
+    started = time.monotonic()
+    assert {len(r.type or "") for r in load_raw(spark, str(tmp_path), "rooms").collect()} == {0, 1_000_002}
+    assert time.monotonic() - started < 20
 
 
 @pytest.mark.parametrize("line", ['{"_id": "a"} {"_id": "b"}', '{"_id": "a"} more', '{"_id": "a"', "7"])
