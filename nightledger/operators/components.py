@@ -10,10 +10,12 @@ plans stay flat and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.session import cut_lineage
+from nightledger.session import temporary_results, with_known_size
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,17 +24,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has columns src and dst of one orderable type (atomic or struct).
     Runs until no edge changes: the result is exact.
     """
-    e = cut_lineage(edges.select("src", "dst").distinct())
-    nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
-    stars, before = e.where(F.col("src") != F.col("dst")), None
-    while True:
-        stars = cut_lineage(_smaller_to_smallest(_larger_to_smallest(stars)))
-        after = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
-        if after == before:
-            break
-        before = after
-    found = stars.select(F.col("src").alias("node"), F.col("dst").alias("label"))
-    return nodes.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    spark = edges.sparkSession
+    with temporary_results(spark) as store, ExitStack() as last:
+        e = store(edges.select("src", "dst").distinct())
+        nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
+        stars, before = e.where(F.col("src") != F.col("dst")), None
+        while True:
+            with ExitStack() as this:
+                stars = this.enter_context(temporary_results(spark))(_smaller_to_smallest(_larger_to_smallest(stars)))
+                # A round's edges are deleted once the next round has its own.
+                last.close()
+                last.push(this.pop_all())
+            after = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+            if after == before:
+                break
+            before = after
+        found = stars.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+        labels = nodes.join(found, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+        return with_known_size(labels)
 
 
 def _larger_to_smallest(edges: DataFrame) -> DataFrame:
