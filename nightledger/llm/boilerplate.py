@@ -16,7 +16,9 @@ from nightledger.session import with_known_size
 
 #: Elements whose content is no text, comments, and tags that end a line.
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
-BREAKS = r"(?i)\s*(?:\n|</?(?:p|div|br|li|ul|ol|nav|h[1-6]|tr|td|table|article|section|header|footer|aside)\b[^>]*>)\s*"
+BREAKS = r"(?i)</?(?:p|div|br|li|ul|ol|nav|h[1-6]|tr|td|table|article|section|header|footer|aside)\b[^>]*>"
+#: What is trimmed off lines.
+BLANKS = " \t\n\x0b\f\r"
 TAGS = r"<[^>]*>"
 
 
@@ -24,7 +26,7 @@ def html_lines(html: Column) -> Column:
     """Visible lines of a page: text between elements that break lines. Null has none."""
     visible = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
     lines = F.split(F.regexp_replace(F.regexp_replace(visible, BREAKS, "\n"), TAGS, ""), "\n+")
-    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
 
 
 def drop_boilerplate_lines(

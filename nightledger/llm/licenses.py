@@ -1,7 +1,8 @@
 """Find licence notices in documents by MinHash over overlapping windows.
 
 A notice of n shingles (five words each; a shorter notice is one shingle) is looked for in all windows of n shingles. A window and a notice meet if
-one of BANDS MinHash values agrees; at a similarity of 0.75 that fails once in 65,000 times. Exact containment of
+one of BANDS MinHash values agrees. A window with 0.75 of a notice's shingles has a similarity of 0.6, where that fails once
+in 60,000 times. Exact containment of
 the notice's shingles in the window then decides, and of several licences with like wording the closest one stays.
 
 A MinHash value is the value of one shingle, so a window can only meet a notice if it contains the shingle behind
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BANDS = 8
+BANDS = 12
 SHINGLE_WORDS = 5
 SIMILAR = 0.75
 
@@ -34,9 +35,22 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+        "execute, and transmit the Software",
+    ],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC0-1.0": [
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+        "related or neighboring rights to this work.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
@@ -47,6 +61,10 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "LGPL-2.1": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation; either version 2.1 of the License",
@@ -58,12 +76,13 @@ NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
+        "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
@@ -90,8 +109,8 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
 
     Where windows of two licences share at least half of the longer one, only the one with more of its notice counts.
 
-    Words are runs of a-z and digits after lower-casing, so punctuation and line breaks don't matter. Null and
-    short texts have no windows. Rows that repeat an id are reported together.
+    Words are runs of a-z and digits after lower-casing, so punctuation and line breaks don't matter. A text shorter than
+    a notice is one window; null has none. Rows that repeat an id are reported together.
     """
     spark = docs.sparkSession
     rows = [(name, text.strip(" .")) for name, texts in notices.items() for text in texts]
@@ -128,7 +147,7 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id
     hits = found.select(id_col, "text_hash", "near.*").join(F.broadcast(lookup), ["anchor", "width"])
     first = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0))
     last = F.least(F.col("at"), F.col("from") + F.size("words") - F.col("width") - F.col("length") + 1)
-    windows = hits.where(last >= first).select("*", F.explode(F.sequence(first, last)).alias("start"))
+    windows = hits.select("*", F.explode(F.sequence(first, F.greatest(first, last))).alias("start"))
     windows = windows.withColumn("window", _shingles(F.col("words"), F.col("start") - F.col("from"), F.col("length"), F.col("width")))
     met = windows.where(_band(F.col("window"), F.col("band")) == F.col("anchor"))
     containment = F.size(F.array_intersect("window", "notice")) / F.size(F.array_distinct("notice"))

@@ -17,7 +17,7 @@ costs a million rows, not their pairs. Sets are identified by 64-bit hashes of t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.words import hash_shingles, hash_words, mix, slices
 from nightledger.operators.components import connected_components
-from nightledger.session import cut_lineage, with_known_size
+from nightledger.session import temporary_results, with_known_size
+
+Store = Callable[[DataFrame], DataFrame]
 
 #: Two documents link when intersection / union is at least SIMILAR / 100.
 SIMILAR = 75
@@ -45,16 +47,17 @@ def near_duplicate_groups(
     `region_shingles` bounds the shingles one task compares (8 bytes each).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = cut_lineage(texts.mapInArrow(_describe, "id long, n_shingles long, set_key long"))
-    classes = sets.where("n_shingles > 0 and id is not null").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first_id"))
-    links = _links(texts, _linkable(texts, classes), region_shingles)
-    labels = connected_components(links).withColumnRenamed("node", "set_key")
-    grouped = classes.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "label").select("set_key", "component_id")
-    found = sets.join(groups, "set_key", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"))
+    with temporary_results(docs.sparkSession) as store:
+        sets = store(texts.mapInArrow(_describe, "id long, n_shingles long, set_key long"))
+        classes = sets.where("n_shingles > 0 and id is not null").groupBy("set_key", "n_shingles").agg(F.min("id").alias("first_id"))
+        links = _links(texts, _linkable(texts, classes), region_shingles, store)
+        labels = connected_components(links).withColumnRenamed("node", "set_key")
+        grouped = classes.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+        smallest = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
+        groups = grouped.join(smallest, "label").select("set_key", "component_id")
+        found = sets.join(groups, "set_key", "left")
+        component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
+        return with_known_size(found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,25 +113,25 @@ def _linkable(texts: DataFrame, classes: DataFrame) -> DataFrame:
     return classes.join(unshared, "set_key", "left").where(few)
 
 
-def _links(texts: DataFrame, candidates: DataFrame, region_shingles: int) -> DataFrame:
+def _links(texts: DataFrame, candidates: DataFrame, region_shingles: int, store: Store) -> DataFrame:
     """Edges (src, dst) between set keys that connect exactly the sets that links connect."""
-    holders = with_known_size(candidates.select(F.col("first_id").alias("id")).distinct())
+    holders = store(candidates.select(F.col("first_id").alias("id")).distinct())
     whole = texts.join(holders, "id", "left_semi").mapInArrow(_whole, "set_key long, shingles array<long>")
-    sets = cut_lineage(whole.where(F.size("shingles") > 0).groupBy("set_key").agg(F.first("shingles").alias("shingles")))
-    members, found = _shingle_regions(sets).join(sets, "set_key"), []
+    sets = store(whole.where(F.size("shingles") > 0).groupBy("set_key").agg(F.first("shingles").alias("shingles")))
+    members, found = _shingle_regions(sets, store).join(sets, "set_key"), []
     while True:
-        loads = cut_lineage(_loads(members).where("n > 1"))
+        loads = store(_loads(members).where("n > 1"))
         small = members.join(loads.where(F.col("load") <= region_shingles).select("region"), "region")
-        found.append(_forest(small))
+        found.append(_forest(small, store))
         large = loads.where(F.col("load") > region_shingles)
         if large.isEmpty():
             return reduce(DataFrame.union, found)
         crowded = members.join(large.select("region", "load"), "region")
-        split = cut_lineage(_document_regions(crowded))
+        split = store(_document_regions(crowded))
         # A split is worth it where it at least halves the comparisons; the other regions are too dense for pivots.
         parts = _loads(split, "parent").groupBy(F.col("parent").alias("region")).agg(F.sum(F.col("load") ** 2).alias("work"))
-        loose = cut_lineage(parts.join(large, "region").where(F.col("work") <= F.col("load") ** 2 / 2).select("region"))
-        found.append(_forest(_blocks(crowded.join(loose, "region", "left_anti"), region_shingles)))
+        loose = store(parts.join(large, "region").where(F.col("work") <= F.col("load") ** 2 / 2).select("region"))
+        found.append(_forest(_blocks(crowded.join(loose, "region", "left_anti"), region_shingles), store))
         members = split.join(loose.withColumnRenamed("region", "parent"), "parent").drop("parent")
 
 
@@ -136,12 +139,12 @@ def _loads(members: DataFrame, *more: str) -> DataFrame:
     return members.groupBy("region", *more).agg(F.sum(F.size("shingles")).cast("double").alias("load"), F.count("*").alias("n"))
 
 
-def _forest(members: DataFrame) -> DataFrame:
+def _forest(members: DataFrame, store: Store) -> DataFrame:
     rows = members.select("region", "set_key", "shingles")
-    return cut_lineage(rows.groupBy("region").applyInArrow(_connect, "src long, dst long"))
+    return store(rows.groupBy("region").applyInArrow(_connect, "src long, dst long"))
 
 
-def _shingle_regions(sets: DataFrame) -> DataFrame:
+def _shingle_regions(sets: DataFrame, store: Store) -> DataFrame:
     """(region, set_key): sets that share one of their rarest shingles, directly or through others, share a region."""
     rows = sets.select("set_key", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -149,7 +152,7 @@ def _shingle_regions(sets: DataFrame) -> DataFrame:
     # Shingles of no other set come first in that order and are pivots without company.
     entered = F.floor((100 - SIMILAR) * F.col("n") / 100) + 1 - (F.col("n") - F.size("by_rarity"))
     first = F.slice("by_rarity", 1, F.greatest(entered, F.lit(0)).cast("int"))
-    entries = cut_lineage(ranked.select("set_key", F.explode(first.getField("shingle")).alias("pivot")))
+    entries = store(ranked.select("set_key", F.explode(first.getField("shingle")).alias("pivot")))
     smallest = entries.groupBy("pivot").agg(F.min("set_key").alias("dst"))
     edges = entries.join(smallest, "pivot").select(F.col("set_key").alias("src"), "dst")
     return connected_components(edges).select(F.col("label").alias("region"), F.col("node").alias("set_key"))

@@ -32,6 +32,9 @@ LEAST_SUPPORT, MOST_HARMLESS = 3, 0.02
 BATCH, PASSES, STEPS = 500, 5, 30
 
 
+_FITTED = pa.schema([("places", pa.list_(pa.int64())), ("weights", pa.list_(pa.float32())), ("others", pa.list_(pa.float64()))])
+
+
 class ToxicityModel(NamedTuple):
     weights: np.ndarray
     #: Log potentials of a state after another, and of the first state.
@@ -42,12 +45,36 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 4_000) -> ToxicityModel:
-    """Train on at most `rows_per_class` documents of each label; without toxic documents every score is near 0."""
-    rows = labelled_sample(docs, labels, label, rows_per_class).select("text", "label").toArrow()
-    toxic, features, bounds = rows["label"].to_numpy().astype(bool), [], []
-    for _, part in slices(rows["text"].combine_chunks()):
-        found, words = _features(part)
-        features += [found[:, a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+    """Train on at most `rows_per_class` documents of each label; without toxic documents every score is near 0.
+
+    One task reads this sample and trains; only the weights that it set come back.
+    """
+    rows = labelled_sample(docs, labels, label, rows_per_class)
+    order = F.xxhash64("text", "label")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, toxic = [], []
+        for batch in batches:
+            toxic += batch["label"].to_pylist()
+            for _, part in slices(batch["text"]):
+                found, words = _features(part)
+                features += [found[:, a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        model = _train(features, np.array(toxic, bool))
+        places = np.flatnonzero(model.weights)
+        others = np.concatenate([model.moves.ravel(), model.first, model.document])
+        yield pa.RecordBatch.from_pylist([{"places": places, "weights": model.weights[places], "others": others}], _FITTED)
+
+    sample = rows.select("text", "label").repartition(1).sortWithinPartitions(order, "text")
+    fitted = sample.mapInArrow(train, "places array<long>, weights array<float>, others array<double>").toArrow()
+    if not fitted.num_rows:
+        return _train([], np.empty(0, bool))
+    places, values, others = (fitted[c].combine_chunks().flatten().to_numpy() for c in fitted.column_names)
+    weights = np.zeros(1 << TABLE_BITS, np.float32)
+    weights[places] = values
+    return ToxicityModel(weights, others[:4].reshape(2, 2), others[4:6], others[6:])
+
+
+def _train(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     model = _fit_chain(features, toxic, _telling_features(features, toxic))
     evidence = [_evidence(_marginals(model, flat, bounds), bounds) for _, flat, bounds in _batches(features, np.arange(len(features)))]
     return model._replace(document=_fit_logistic(np.concatenate(evidence or [np.empty((0, 3))]), toxic))

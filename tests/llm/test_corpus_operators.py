@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -220,6 +221,31 @@ def test_license_notices(spark):
     assert got == {(len(ODD), "MIT"): (1.0, 1), (len(ODD) + 2, "GPL-3.0"): (1.0, 50)}
 
 
+def test_published_licence_texts_are_found_in_long_and_short_texts(spark):
+    # The first words of these licences as their authors publish them.
+    texts = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+            to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
+        "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+            granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use",
+    }
+    around = sentences(5, 1, 300)[0]
+    cut = " ".join(texts["ISC"].split()[:28])
+    rows = [t for text in texts.values() for t in (text, f"{around}\n{text}\n{around}")] + [cut]
+    found = {(r.doc_id, r.license) for r in license_notices(documents(spark, rows)).collect()}
+    assert found == {(i, name) for i, name in enumerate(["MIT", "MIT", "ISC", "ISC", "Unlicense", "Unlicense", "ISC"])}
+
+
+def test_lines_of_a_page_with_a_million_blanks(spark):
+    html = "menu<br>" + " " * 1_000_000 + "a" + " \t" * 500_000 + "b\n\n c </p>"
+    started = time.monotonic()
+    lines = spark.createDataFrame([(html,)], "html string").select(html_lines(F.col("html")).alias("lines")).first().lines
+    assert [line[:2] for line in lines] == ["me", "a ", "c"]
+    assert time.monotonic() - started < 20
+
+
 def test_license_notices_of_few_words_and_like_wording(spark):
     header = "This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by the Free Software Foundation{0} either version {2} of the License"
     headers = [header.format(";", "", 2), header.format(":", "", 3), header.format(":", "Affero ", 3)]
