@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.plans import bookings, calendar, changes, delta, erasure, facts, occupancy, quality, rooms, staging
+from nightledger.plans import bookings, calendar, changes, delta, erasure, facts, occupancy, quality, relocation, rooms, staging
 from nightledger.session import scratch_path
 from nightledger.sources import export_lines
 from nightledger.sources.tables import Exports, load_export_lines, load_exports
@@ -230,6 +230,13 @@ def overlap_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.overlap_clusters(staged(spark, source_dir).tenancies)
 
 
+def relocate_displaced_stays(
+    spark: SparkSession, source_dir: str, from_day: dt.date = dt.date(2027, 1, 1)
+) -> DataFrame:
+    """New rooms, from `from_day` on, for guests whose room or property is deleted during their stay."""
+    return relocation.relocate_displaced_stays(*_current_with_dims(spark, source_dir), from_day)
+
+
 def room_occupied_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.room_occupied_runs(staged(spark, source_dir).tenancies)
 
