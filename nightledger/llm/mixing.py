@@ -62,14 +62,16 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...], max_repeats: in
 
     words_taken is the size of the document, but for the one document per source whose last copy is cut short.
     Documents that the mixture leaves out, and texts without words, have no row. Rows that repeat id and text share
-    one decision, the largest.
+    one decision, the largest. Columns of `docs` that are called copy or words_taken are replaced.
     """
     taken = mix_sources(docs, weights, max_repeats, id_col, text_col, source_col).where("taken > 0")
     decisions = taken.groupBy("doc_key").agg(F.max("taken").alias("taken"), F.max("size").alias("size"))
-    keyed = docs.withColumn("doc_key", F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))))
+    # Documents may have columns of any name, so they travel as one.
+    others = [c for c in docs.columns if c not in ("copy", "words_taken")]
+    keyed = docs.select(F.struct(*others).alias("row"), F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("doc_key"))
     copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy")
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("words_taken")
-    return keyed.join(decisions, "doc_key").select(*docs.columns, "taken", "size", copies).select(*docs.columns, "copy", words)
+    return keyed.join(decisions, "doc_key").select("row", "taken", "size", copies).select("row.*", "copy", words)
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:

@@ -264,3 +264,11 @@ def test_empty_tables(spark):
     assert quality_scores(docs, fit_quality(docs, none)).count() == 0
     assert contaminated_documents(docs, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), {}).count() == 0
+
+
+def test_mixture_keeps_columns_of_any_name(spark):
+    names = ("size", "taken", "doc_key", "target", "copy")
+    rows = [(i, "a b c", "s", *names) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    found = mixed_documents(docs, (1.0,)).collect()
+    assert sorted((r.doc_id, r.size, r.taken, r.doc_key, r.target, r.copy, r.words_taken) for r in found) == [(i, *names[:4], 1, 3) for i in range(5)]
