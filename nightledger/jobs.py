@@ -11,7 +11,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.plans import bookings, calendar, changes, delta, erasure, facts, occupancy, quality, relocation, rooms, staging
+from nightledger.plans import (
+    anonymous,
+    bookings,
+    calendar,
+    changes,
+    delta,
+    double_bookings,
+    erasure,
+    facts,
+    occupancy,
+    quality,
+    relocation,
+    rooms,
+    split_stays,
+    staging,
+)
 from nightledger.session import scratch_path
 from nightledger.sources import export_lines
 from nightledger.sources.tables import Exports, load_export_lines, load_exports
@@ -237,6 +252,18 @@ def relocate_displaced_stays(
     return relocation.relocate_displaced_stays(*_current_with_dims(spark, source_dir), from_day)
 
 
+def double_booking_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return double_bookings.double_booking_cleanup(_current_with_dims(spark, source_dir)[0])
+
+
+def split_stay_offers(spark: SparkSession, source_dir: str, nights: int = 60) -> DataFrame:
+    return split_stays.split_stay_offers(*staged(spark, source_dir).psr, nights)
+
+
+def anonymous_stay_release(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return anonymous.anonymous_stay_release(*_current_with_dims(spark, source_dir), k)
+
+
 def room_occupied_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.room_occupied_runs(staged(spark, source_dir).tenancies)
 

@@ -452,7 +452,9 @@ def cancelled_nights_resold(stg_properties: DataFrame, stg_rooms: DataFrame, stg
         & is_cancelled(F.col("status"))
         & (F.col("check_in_date") < F.col("check_out_date"))
     ).select("room_id", F.col("check_in_date").alias("stay_start"), F.col("check_out_date").alias("stay_end"))
-    cancelled_masks = occupied_room_months(cancelled).withColumnRenamed("occupied_mask", "cancelled_mask")
+    bounds = lease_bounds(stg_properties)
+    lo, hi = bounds.select("lo").scalar(), F.date_add(bounds.select("hi").scalar(), 1)
+    cancelled_masks = occupied_room_months(cancelled, lo, hi).withColumnRenamed("occupied_mask", "cancelled_mask")
     rm = occupancy_room_months(stg_properties, stg_rooms, stg_tenancies, NAME)
     joined = rm.join(cancelled_masks, ["room_id", "month"], "inner")
     held = F.col("avail_mask").bitwiseAND(F.col("cancelled_mask"))

@@ -7,6 +7,7 @@ map-side combining before any per-key work.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,9 @@ from nightledger.functions.text import CANCELLED, is_cancelled, normalized_statu
 from nightledger.operators.components import connected_components
 from nightledger.operators.intervals import mask_has_day, merge_runs, with_month_masks
 from nightledger.operators.overlaps import overlap_days, overlap_pairs
+from nightledger.plans.calendar import lease_bounds
 from nightledger.plans.rooms import availability_intervals, room_lifecycle
-from nightledger.plans.occupancy import live_stays
+from nightledger.plans.occupancy import live_stays, occupied_room_months
 from nightledger.plans.staging import PROPERTY_DATE_COLUMNS, ROOM_DATE_COLUMNS, TENANCY_DATE_COLUMNS
 from nightledger.session import cut_lineage
 
@@ -368,16 +370,20 @@ def room_occupied_runs(stg_tenancies: DataFrame) -> DataFrame:
     )
 
 
-def _room_day_masks(stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame) -> DataFrame:
-    """Per (room_id, month): union of available days and union of occupied nights."""
+def _room_day_masks(
+    stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame, keys: Sequence[str] = ("room_id",)
+) -> DataFrame:
+    """Per `keys` (room_id among them) and month: union of available days and union of the room's occupied nights."""
     lifecycle = room_lifecycle(stg_rooms, stg_properties)
-    iv = availability_intervals(lifecycle).select("room_id", "avail_start", "avail_end")
-    avail = with_month_masks(iv, "avail_start", "avail_end", "m").groupBy("room_id", "month").agg(
+    iv = availability_intervals(lifecycle).select(*keys, "avail_start", "avail_end")
+    avail = with_month_masks(iv, "avail_start", "avail_end", "m").groupBy(*keys, "month").agg(
         F.bit_or("m").alias("avail_mask")
     )
-    occ = with_month_masks(live_stays(stg_tenancies), "stay_start", "stay_end", "m").groupBy(
-        "room_id", "month"
-    ).agg(F.bit_or("m").alias("occupied_mask"))
+    # No room can be let outside all leases, so a check-out centuries ahead costs no rows.
+    bounds = lease_bounds(stg_properties)
+    occ = occupied_room_months(
+        live_stays(stg_tenancies), bounds.select("lo").scalar(), F.date_add(bounds.select("hi").scalar(), 1)
+    )
     return avail.join(occ, ["room_id", "month"], "left").withColumn(
         "occupied_mask", F.coalesce(F.col("occupied_mask"), F.lit(0))
     )
@@ -388,28 +394,30 @@ def _bit(mask, d):
     return mask.bitwiseAND(F.pow(F.lit(2.0), d).cast("long")) != 0
 
 
-def room_vacancy_gaps(stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame) -> DataFrame:
+def room_vacancy_gaps(
+    stg_properties: DataFrame, stg_rooms: DataFrame, stg_tenancies: DataFrame, keys: Sequence[str] = ("room_id",)
+) -> DataFrame:
     """Maximal runs of days on which a room could be let but no live booking holds it.
 
-    Runs inside a month come from the free-day mask; runs that meet at a month
+    With property_name among `keys`, a room has runs of its own under each name that lets it. Runs inside a month come from the free-day mask; runs that meet at a month
     boundary are joined by the bounded run merge (one row per run start).
     """
-    rm = _room_day_masks(stg_properties, stg_rooms, stg_tenancies)
+    rm = _room_day_masks(stg_properties, stg_rooms, stg_tenancies, keys)
     free = F.col("avail_mask").bitwiseAND(F.bitwise_not(F.col("occupied_mask")))
     offsets = F.sequence(F.lit(0), F.lit(30))
     starts = F.filter(offsets, lambda d: _bit(free, d) & ((d == 0) | ~_bit(free, d - 1)))
     ends = F.filter(offsets, lambda d: _bit(free, d) & ((d == 30) | ~_bit(free, d + 1)))
     pieces = rm.select(
-        "room_id", "month", F.inline(F.arrays_zip(starts.alias("s"), ends.alias("e")))
+        *keys, "month", F.inline(F.arrays_zip(starts.alias("s"), ends.alias("e")))
     ).select(
-        "room_id",
+        *keys,
         F.date_add("month", F.col("s")).alias("gap_from"),
         F.date_add(F.date_add("month", F.col("e")), 1).alias("gap_until"),
     )
-    merged = merge_runs(pieces, ["room_id"], "gap_from", "gap_until", touching=True)
-    gaps = merged.groupBy("room_id", "run_start").agg(F.max("gap_until").alias("gap_until"))
+    merged = merge_runs(pieces, keys, "gap_from", "gap_until", touching=True)
+    gaps = merged.groupBy(*keys, "run_start").agg(F.max("gap_until").alias("gap_until"))
     return gaps.select(
-        "room_id",
+        *keys,
         F.col("run_start").alias("gap_start"),
         F.date_sub("gap_until", 1).alias("gap_end"),
         F.datediff("gap_until", "run_start").cast("long").alias("gap_days"),
