@@ -39,7 +39,7 @@ def export_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int
     )
 
 
-def _drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def drain(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -92,7 +92,7 @@ def ingest_batch(out_root: str):
 
 def stream_export_lines_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str) -> DataFrame:
     """Run the ingest stream to the end of its input; returns every ingested valid line."""
-    _drain(export_lines_stream(spark, source), ingest_batch(out_root), checkpoint)
+    drain(export_lines_stream(spark, source), ingest_batch(out_root), checkpoint)
     return read_batches(spark, f"{out_root}/ingested", INGESTED_SCHEMA).drop("batch_id")
 
 
@@ -131,7 +131,7 @@ def stream_line_counts_hourly(spark: SparkSession, source: str, out_root: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(hourly_counts(batch), f"{out_root}/partials", batch_id)
 
-    _drain(export_lines_stream(spark, source), handle, checkpoint)
+    drain(export_lines_stream(spark, source), handle, checkpoint)
     partials = read_batches(spark, f"{out_root}/partials", COUNTS_SCHEMA)
     return partials.groupBy("window_start", "collection").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("valid_lines").cast("long").alias("valid_lines")
@@ -167,7 +167,7 @@ def stream_current_tenancies(spark: SparkSession, source: str, out_root: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*payload), f"{out_root}/upserts", batch_id)
 
-    _drain(latest, handle, checkpoint, output_mode="update")
+    drain(latest, handle, checkpoint, output_mode="update")
     stored = read_batches(spark, f"{out_root}/upserts", LATEST_SCHEMA)
     current = latest_by(stored, "_id", _tenancy_ordering(), payload).select(*_TENANCY_FIELDS)
     return staging.stage_tenancies(current)
@@ -265,7 +265,7 @@ def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root
         t_rows.unpersist()
         r_rows.unpersist()
 
-    _drain(export_lines_stream(spark, source), handle, checkpoint)
+    drain(export_lines_stream(spark, source), handle, checkpoint)
     last = committed_batches(spark, mart_root)[-1]
     return read_batches(spark, mart_root, MART_SCHEMA, upto=last).where(F.col("batch_id") == last).drop("batch_id")
 
