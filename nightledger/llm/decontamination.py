@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.rejection import texts_by_digest, without_texts
 from nightledger.llm.words import SHINGLE_WORDS, hash_words, slices
-from nightledger.session import with_known_size
 
 RADIUS = 3
 BLOCK_BITS = 64 // (RADIUS + 1)
@@ -65,10 +65,9 @@ def contaminated_documents(
     return reduce(DataFrame.union, found, none).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity", "first_word")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose id has no benchmark passage."""
-    found = contaminated_documents(docs, benchmark, id_col, text_col)
-    return docs.join(with_known_size(found.select(id_col).distinct()), id_col, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text has no benchmark passage, whatever their id."""
+    return without_texts(docs, contaminated_documents(texts_by_digest(docs, text_col), benchmark, "digest", "text"), text_col)
 
 
 def window_prints(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.rejection import texts_by_digest, without_texts
 from nightledger.llm.samples import labelled_sample
 from nightledger.llm.words import hash_words, slices
-from nightledger.session import with_known_size
 
 PREFIX_BYTES = (4, 5, 6)
 #: Features are hashed into a table of this many weights.
@@ -103,10 +103,10 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
     return rows.mapInArrow(tag, schema).withColumnRenamed("id", id_col)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose id has no text that scores 0.5 or more."""
-    toxic = with_known_size(toxic_spans(docs, model, id_col, text_col).where("score >= 0.5").select(id_col).distinct())
-    return docs.join(toxic, id_col, "left_anti").select(docs.columns)
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` whose text scores less than 0.5, whatever their id."""
+    toxic = toxic_spans(texts_by_digest(docs, text_col), model, "digest", "text").where("score >= 0.5")
+    return without_texts(docs, toxic, text_col)
 
 
 def _features(texts: pa.Array):

@@ -33,6 +33,14 @@ def documents(spark, texts, sources=("s",)):
     return spark.createDataFrame(rows, DOCS)
 
 
+def kept_of_odd_ids(spark, rejected, clean, drop):
+    """Ids of the clean rows that stay beside rejected ones with the same ids, which are null or repeated."""
+    docs = spark.createDataFrame([(i, text, "odd") for i in (None, 1) for text in (rejected, clean)], "doc_id long, text string, digest string")
+    kept = drop(docs).collect()
+    assert {r.text for r in kept} == {clean} and kept[0].digest == "odd"
+    return sorted((r.doc_id for r in kept), key=lambda i: i or 0)
+
+
 def sentences(seed, count, length, words=400):
     draw = random.Random(seed)
     return [" ".join(f"w{draw.randrange(words)}" for _ in range(length)) for _ in range(count)]
@@ -102,6 +110,7 @@ def test_benchmark_passages(spark):
     assert set(found) == {(20, 1), (21, 3)}
     assert found[20, 1] == (1.0, 200) and 33 / 39 <= found[21, 3][0] < 1
     assert drop_contaminated(docs, benchmark).count() == len(texts) - 2
+    assert kept_of_odd_ids(spark, texts[20], clean[0], lambda d: drop_contaminated(d, benchmark)) == [None, 1]
 
 
 def test_benchmark_passages_with_evenly_spread_edits(spark):
@@ -165,6 +174,7 @@ def test_toxic_words_are_found_in_new_documents(spark):
     at = rows[201].toxic_at[0]
     assert texts[201][at:].startswith(("grubble", "snorkwit"))
     assert drop_toxic(docs, model).count() == sum(r.score < 0.5 for r in rows.values())
+    assert kept_of_odd_ids(spark, texts[201], texts[202], lambda d: drop_toxic(d, model)) == [None, 1]
 
 
 def test_toxic_words_of_the_last_training_rows_count(spark):
