@@ -33,6 +33,8 @@ Store = Callable[[DataFrame], DataFrame]
 
 #: Two documents link when intersection / union is at least SIMILAR / 100.
 SIMILAR = 75
+#: Share of the hash range that shows which sets have too many shingles to themselves. It has to exceed a quarter.
+SAMPLED = 0.4
 #: A document pivot splits a region in this many parts.
 PIVOTS = 8
 
@@ -86,11 +88,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles in the lower half of the hash range, with their set."""
+    """The shingles in the sampled part of the hash range, with their set."""
     for _, found, keys in _sets(batches):
-        halves = [s[: np.searchsorted(s, np.uint64(1 << 63))] for s in found]
-        owners = np.repeat(keys, [len(s) for s in halves])
-        flat = np.concatenate(halves).view(np.int64)
+        sampled = [s[: np.searchsorted(s, np.uint64(int(SAMPLED * 2**64)))] for s in found]
+        owners = np.repeat(keys, [len(s) for s in sampled])
+        flat = np.concatenate(sampled).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(owners)], ["shingle", "set_key"])
 
 
@@ -104,7 +106,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linkable(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Drop the sets of which more than a quarter occurs nowhere else; they can't reach the similarity.
 
-    Half of the hash range is enough to see that for most, and this direction of error only keeps more sets.
+    A part of the hash range is enough to see that for most, and this direction of error only keeps more sets.
     """
     owners = texts.mapInArrow(_sample, "shingle long, set_key long").groupBy("shingle")
     alone = owners.agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last")).where("set_key = last")
