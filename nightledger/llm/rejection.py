@@ -6,14 +6,15 @@ rejected row nor cost a clean one, and copies of a text share its verdict.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.session import with_known_size
 
 
-def _digest(text):
-    return F.sha2(F.coalesce(text, F.lit("")), 256)
+def _digest(text: Column) -> Column:
+    """128 bits of SHA-256: enough to tell texts apart, and short, so more rejections fit into a broadcast."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
 
 
 def texts_by_digest(docs: DataFrame, text_col: str) -> DataFrame:
