@@ -16,7 +16,9 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from nightledger.functions.text import snake_case_name
 from nightledger.operators.latest import latest_by
-from nightledger.plans import staging
+from nightledger.plans import delta, staging
+from nightledger.plans.occupancy import monthly_occupancy
+from nightledger.session import temporary_results
 from nightledger.sources.export_lines import delta_records, parse_lines, quarantine_export_lines
 from nightledger.sources.schemas import COLLECTION_FIELDS
 from nightledger.streaming.batches import committed_batches, read_batches, write_batch
@@ -187,97 +189,89 @@ MART_SCHEMA = StructType(
 )
 
 
-def stream_monthly_occupancy(spark: SparkSession, exports, source: str, out_root: str, checkpoint: str) -> DataFrame:
+def _state_schema(collection: str) -> StructType:
+    fields = [StructField(f, StringType(), True) for f in COLLECTION_FIELDS[collection]]
+    return StructType(
+        fields
+        + [
+            StructField("instant", LongType(), True),
+            StructField("source", IntegerType(), True),
+            StructField("line_id", LongType(), True),
+        ]
+    )
+
+
+def _latest_versions(rows: DataFrame, collection: str) -> DataFrame:
+    columns = delta.state_columns(collection)
+    return latest_by(rows, "_id", delta.ordering(collection), columns).select(columns)
+
+
+def _stored_versions(spark: SparkSession, out_root: str, collection: str, batch_id: int) -> DataFrame:
+    """The latest version of each id after a batch: the last full copy with the changes since."""
+    copies, changes, schema = f"{out_root}/current/{collection}", f"{out_root}/changes/{collection}", _state_schema(collection)
+    copy = max(b for b in committed_batches(spark, copies) if b <= batch_id)
+    stored = read_batches(spark, copies, schema, upto=copy).where(F.col("batch_id") == copy).drop("batch_id")
+    if not any(copy < b <= batch_id for b in committed_batches(spark, changes)):
+        return stored
+    since = read_batches(spark, changes, schema, upto=batch_id).where(F.col("batch_id") > copy).drop("batch_id")
+    changed = _latest_versions(since, collection)
+    return stored.join(since.select("_id").distinct(), "_id", "left_anti").select(stored.columns).unionByName(changed)
+
+
+def stream_monthly_occupancy(
+    spark: SparkSession, exports, source: str, out_root: str, checkpoint: str, batches_per_copy: int = 50
+) -> DataFrame:
     """Keep the monthly occupancy mart current as export lines stream in.
 
-    State is two current-state tables (bookings, rooms) stored in id buckets
-    and merged in place per micro-batch (:mod:`nightledger.operators.upsert`).
-    For each batch, the rows of the ids it touches are snapshotted before the
-    merge, the merge is applied, and only the property months those changes
-    can affect are recomputed on top of the previous batch's mart. A replayed
-    batch reuses its snapshot and skips work already committed, so the mart
-    after the last batch equals a full rebuild, however the lines were split.
+    State is the latest version of each booking and room: a full copy, and for
+    each micro-batch since then the versions of the ids it touches, so a batch
+    writes no more than it changes. Only the property months those changes can
+    affect are recomputed on top of the previous batch's mart. A batch reads
+    only what earlier ones wrote and a replay replaces its own output, so the
+    mart after the last batch equals a full rebuild, however the lines were split.
     """
-    from nightledger.operators.upsert import DEFAULT_BUCKETS, bucket_of, read_buckets, touched_buckets
-    from nightledger.plans.delta import (
-        affected_property_months,
-        base_versions,
-        delta_versions,
-        merge_versions,
-        recompute_groups,
-        state_columns,
-        stored_raw,
-    )
-    from nightledger.plans.occupancy import monthly_occupancy
-
-    state_t, state_r = f"{out_root}/current/tenancies", f"{out_root}/current/rooms"
-    snap_t, snap_r, mart_root = f"{out_root}/before/tenancies", f"{out_root}/before/rooms", f"{out_root}/mart"
     props = staging.stage_properties(exports.properties)
+    mart_root, collections = f"{out_root}/mart", ("rooms", "tenancies")
 
-    def current(path: str, collection: str) -> DataFrame:
-        return stored_raw(spark, path, collection)
+    def current(collection: str, batch_id: int) -> DataFrame:
+        return delta.STAGE[collection](_stored_versions(spark, out_root, collection, batch_id))
 
     if -1 not in committed_batches(spark, mart_root):
-        merge_versions(spark, state_t, base_versions(exports.tenancies, "tenancies"), "tenancies")
-        merge_versions(spark, state_r, base_versions(exports.rooms, "rooms"), "rooms")
-        seed = monthly_occupancy(
-            props, staging.stage_rooms(current(state_r, "rooms")), staging.stage_tenancies(current(state_t, "tenancies"))
-        )
-        write_batch(seed, mart_root, -1)
+        for collection in collections:
+            base = delta.base_versions(getattr(exports, collection), collection)
+            write_batch(_latest_versions(base, collection), f"{out_root}/current/{collection}", -1)
+        write_batch(monthly_occupancy(props, current("rooms", -1), current("tenancies", -1)), mart_root, -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = committed_batches(spark, mart_root)
         if batch_id in done:
             return
         previous_id = max(b for b in done if b < batch_id)
-        t_rows = delta_versions(batch, "tenancies").persist()
-        r_rows = delta_versions(batch, "rooms").persist()
-        touched_t = t_rows.select("_id").distinct()
-        touched_r = r_rows.select("_id").distinct()
-        pre = {}
-        for name, rows, state, snap in (("tenancies", t_rows, state_t, snap_t), ("rooms", r_rows, state_r, snap_r)):
-            # Snapshot the touched buckets before merging: the merge and any replay of it read this copy.
-            if batch_id not in committed_batches(spark, snap):
-                buckets = touched_buckets(rows.withColumn("bucket", bucket_of("_id", DEFAULT_BUCKETS)))
-                old = read_buckets(spark, state, buckets) if buckets else None
-                if old is None:
-                    old = spark.createDataFrame([], _state_schema(name))
-                write_batch(old.select(*state_columns(name), "bucket"), snap, batch_id)
-            pre[name] = read_batches(spark, snap, _state_schema(name), upto=batch_id).where(
-                F.col("batch_id") == batch_id
-            ).drop("batch_id")
-            merge_versions(spark, state, rows, name, previous=pre[name])
-        t_fields, r_fields = list(COLLECTION_FIELDS["tenancies"]), list(COLLECTION_FIELDS["rooms"])
-        before_t = pre["tenancies"].join(touched_t, "_id", "left_semi").select(*t_fields)
-        before_r = pre["rooms"].join(touched_r, "_id", "left_semi").select(*r_fields)
-        rooms_after = current(state_r, "rooms")
-        rooms_before = rooms_after.join(touched_r, "_id", "left_anti").unionByName(before_r)
-        after_t = current(state_t, "tenancies").join(touched_t, "_id", "left_semi")
-        affected = affected_property_months(
-            (props, staging.stage_rooms(rooms_before), staging.stage_tenancies(before_t)),
-            (props, staging.stage_rooms(rooms_after), staging.stage_tenancies(after_t)),
-        )
-        previous = read_batches(spark, mart_root, MART_SCHEMA, upto=previous_id).where(
-            F.col("batch_id") == previous_id
-        ).drop("batch_id")
-        full_after = (props, staging.stage_rooms(rooms_after), staging.stage_tenancies(current(state_t, "tenancies")))
-        write_batch(recompute_groups(previous, affected, full_after), mart_root, batch_id)
-        t_rows.unpersist()
-        r_rows.unpersist()
+        with temporary_results(spark) as store:
+            touched = {}
+            for collection in collections:
+                updates = store(delta.delta_versions(batch, collection))
+                ids = store(updates.select("_id").distinct())
+                before = store(_stored_versions(spark, out_root, collection, batch_id - 1).join(ids, "_id", "left_semi"))
+                after = _latest_versions(before.unionByName(updates), collection)
+                write_batch(after, f"{out_root}/changes/{collection}", batch_id)
+                touched[collection] = before, after
+            stays_before, stays_after = (staging.stage_tenancies(rows) for rows in touched["tenancies"])
+            rooms_after = current("rooms", batch_id)
+            affected = store(
+                delta.affected_property_months(
+                    (props, current("rooms", batch_id - 1), stays_before), (props, rooms_after, stays_after)
+                )
+            )
+            marts = read_batches(spark, mart_root, MART_SCHEMA, upto=previous_id)
+            previous = marts.where(F.col("batch_id") == previous_id).drop("batch_id")
+            full_after = (props, rooms_after, current("tenancies", batch_id))
+            if batch_id % batches_per_copy == batches_per_copy - 1:
+                for collection in collections:
+                    if batch_id not in committed_batches(spark, f"{out_root}/current/{collection}"):
+                        write_batch(_stored_versions(spark, out_root, collection, batch_id), f"{out_root}/current/{collection}", batch_id)
+            write_batch(delta.recompute_groups(previous, affected, full_after), mart_root, batch_id)
 
     drain(export_lines_stream(spark, source), handle, checkpoint)
     last = committed_batches(spark, mart_root)[-1]
     return read_batches(spark, mart_root, MART_SCHEMA, upto=last).where(F.col("batch_id") == last).drop("batch_id")
-
-
-def _state_schema(collection: str) -> StructType:
-    fields = [StructField(f, StringType(), True) for f in COLLECTION_FIELDS[collection]]
-    return StructType(
-        fields
-        + [
-            StructField("instant", LongType(), True),
-            StructField("source", IntegerType(), True),
-            StructField("line_id", LongType(), True),
-            StructField("bucket", IntegerType(), True),
-        ]
-    )
