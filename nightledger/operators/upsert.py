@@ -1,11 +1,10 @@
 """A current-state table merged in place, one id bucket at a time.
 
 The table is Parquet partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-A merge reads only the buckets its updates touch (partition pruning), keeps
-the greatest version per key with the same ``max(struct)`` rule as the batch
-jobs, materialises the result (so the write never reads the files it
-replaces) and overwrites just those bucket partitions with dynamic partition
-overwrite. Cost per merge follows the touched buckets, not the table.
+A merge reads only the buckets its updates touch (partition pruning) and
+overwrites just those with dynamic partition overwrite. Rows of updated keys
+are compared by the same ``max(struct)`` rule as in the batch jobs; all others
+are copied within their task, so a short list of updates shuffles little.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.latest import latest_by
-from nightledger.session import cut_lineage
+from nightledger.session import temporary_results
 
 DEFAULT_BUCKETS = 64
 
@@ -26,15 +25,8 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    # One writer per bucket keeps one file per bucket; size the bucket count so a
-    # bucket is a few hundred megabytes.
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    # Spark moves the new files into their buckets after the last task has read the old ones.
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -49,30 +41,30 @@ def merge_latest(
     path: str,
     updates: DataFrame,
     key: str,
-    ordering: Sequence[Column],
+    ordering: Sequence[Column | str],
     columns: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
-    previous: DataFrame | None = None,
 ) -> None:
-    """Upsert `updates` into the table at `path`: per key the greatest `ordering` wins.
-
-    `previous`, when given, holds the touched buckets' rows as they were before
-    this merge (a committed snapshot), and is used instead of the live table,
-    so a replayed merge gives the same result even if an earlier attempt was
-    interrupted while replacing bucket folders.
-    """
+    """Upsert `updates` into the table at `path`: per key the greatest `ordering` wins."""
+    kept = [*columns, "bucket"]
     upd = updates.select(*columns).withColumn("bucket", bucket_of(key, buckets))
-    touched = touched_buckets(upd)
-    if not touched:
+    if not _exists(spark, path):
+        # One writer per bucket keeps one file per bucket; size the bucket count so a
+        # bucket is a few hundred megabytes.
+        new = latest_by(upd, key, ordering, columns).withColumn("bucket", bucket_of(key, buckets))
+        if not updates.isEmpty():
+            _write(new.select(kept).repartition("bucket"), path)
         return
-    if previous is not None:
-        both = previous.select(*columns, "bucket").unionByName(upd)
-    elif _exists(spark, path):
-        both = read_buckets(spark, path, touched).select(*columns, "bucket").unionByName(upd)
-    else:
-        both = upd
-    merged = latest_by(both, key, ordering, [*columns, "bucket"]).select(*columns, "bucket")
-    _write(cut_lineage(merged), path)
+    with temporary_results(spark) as store:
+        upd = store(upd)
+        touched = touched_buckets(upd)
+        if not touched:
+            return
+        old = read_buckets(spark, path, touched).select(kept)
+        keys = store(upd.select(F.col(key).alias("_key")).distinct())
+        updated = F.col(key).eqNullSafe(F.col("_key"))
+        changed = latest_by(old.join(keys, updated, "left_semi").unionByName(upd), key, ordering, kept)
+        _write(old.join(keys, updated, "left_anti").unionByName(changed.select(kept)), path)
 
 
 def touched_buckets(df_with_bucket: DataFrame) -> list[int]:

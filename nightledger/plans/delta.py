@@ -51,10 +51,10 @@ def versions(base: DataFrame | None, lines: DataFrame, collection: str) -> DataF
     return b.unionByName(delta)
 
 
-def ordering(collection: str):
-    return [F.col("instant"), F.col("source"), F.col("line_id")] + [F.col(c) for c in TIE_BREAK[collection]] + [
-        F.col(c) for c in COLLECTION_FIELDS[collection] if c not in TIE_BREAK[collection]
-    ]
+def ordering(collection: str) -> list[str]:
+    """Columns that order the versions of one id."""
+    first = ["instant", "source", "line_id", *TIE_BREAK[collection]]
+    return first + [c for c in COLLECTION_FIELDS[collection] if c not in first and c != "_id"]
 
 
 def current_raw(base: DataFrame | None, lines: DataFrame, collection: str) -> DataFrame:
@@ -200,11 +200,11 @@ def delta_versions(lines: DataFrame, collection: str) -> DataFrame:
     )
 
 
-def merge_versions(spark, path: str, rows: DataFrame, collection: str, previous: DataFrame | None = None) -> None:
+def merge_versions(spark, path: str, rows: DataFrame, collection: str) -> None:
     """Merge version rows into the stored current table of `collection`, in place."""
     from nightledger.operators.upsert import merge_latest
 
-    merge_latest(spark, path, rows, "_id", ordering(collection), state_columns(collection), previous=previous)
+    merge_latest(spark, path, rows, "_id", ordering(collection), state_columns(collection))
 
 
 def stored_raw(spark, path: str, collection: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from nightledger.plans import delta
 from nightledger.sources.schemas import PROPERTY_FIELDS, ROOM_FIELDS, TENANCY_FIELDS
 from nightledger.sources.tables import Exports
 from nightledger.streaming.lines import stream_monthly_occupancy
@@ -42,3 +43,14 @@ def test_stream_stores_only_the_bookings_that_lines_change(spark, tmp_path):
         stored = sum(f.metadata.num_rows for f in files if "checkInDate" in f.schema_arrow.names)
         # The second batch stores a new full copy.
         assert stored == BOOKINGS * line_id + line_id
+
+
+def test_merge_leaves_no_copy_of_the_table(spark, tmp_path):
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {f for f in scratch.rglob("*") if f.is_file()}
+    path = str(tmp_path / "current")
+    delta.merge_versions(spark, path, delta.base_versions(bookings(spark), "tenancies"), "tenancies")
+    delta.merge_versions(spark, path, delta.delta_versions(line(spark, 1, _id="t_7", status="CANCELLED"), "tenancies"), "tenancies")
+    found = {r["_id"]: r.status for r in delta.stored_raw(spark, path, "tenancies").collect()}
+    assert found == {f"t_{i}": "CANCELLED" if i == 7 else "ACTIVE" for i in range(BOOKINGS)}
+    assert {f for f in scratch.rglob("*") if f.is_file()} == before
