@@ -21,6 +21,7 @@ from nightledger.functions.text import is_cancelled
 from nightledger.operators.components import connected_components
 from nightledger.plans.bookings import live_bookings
 from nightledger.plans.rooms import room_lifecycle
+from nightledger.session import with_known_size
 
 CATEGORICAL = ("checkin_weekday", "checkin_month", "stay_band", "room_type", "property_city", "property_name")
 # Upper bounds (nights) of the stay-length bands used as a categorical feature.
@@ -223,7 +224,8 @@ def tenant_features(current: DataFrame, stg_rooms: DataFrame, stg_properties: Da
 
 def tenant_segments(current, stg_rooms, stg_properties, k: int = 4, seed: int = 7) -> DataFrame:
     """Tenants grouped into k behaviour segments with distributed k-means on standardised features."""
-    feats = tenant_features(current, stg_rooms, stg_properties)
+    # Fitting reads the features many times, so they are stored.
+    feats = with_known_size(tenant_features(current, stg_rooms, stg_properties))
     cols = ["bookings", "mean_nights", "bookings_per_year", "properties", "cancel_share"]
     logged = feats.select(
         "tenant_id", *cols, *[F.log1p(F.col(c).cast("double")).alias(f"_{c}") for c in cols]
