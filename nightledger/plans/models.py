@@ -98,7 +98,8 @@ def cancellation_model(
     split_day: dt.date = dt.date(2026, 1, 1),
 ) -> DataFrame:
     """Time-split training, stored model, scores for bookings checking in on or after `split_day`."""
-    features = cancellation_features(current, stg_rooms, stg_properties)
+    # Fitting reads the features several times, so they are stored.
+    features = with_known_size(cancellation_features(current, stg_rooms, stg_properties))
     model = train_cancellation_model(features, split_day, model_path)
     return score_cancellations(model, features.where(F.col("check_in_date") >= F.lit(split_day)))
 

@@ -10,7 +10,7 @@ from nightledger.plans import models
 BOOKINGS = 200
 
 
-@pytest.mark.parametrize("job", [models.tenant_segments])
+@pytest.mark.parametrize("job", [models.tenant_segments, lambda *tables: models.cancellation_model(*tables, None, dt.date(2030, 3, 1))])
 def test_fitting_reads_bookings_at_most_twice(spark, job):
     reads = spark.sparkContext.accumulator(0)
 
