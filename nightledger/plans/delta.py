@@ -78,15 +78,17 @@ def tenancy_version_history(raw_tenancies: DataFrame, lines: DataFrame) -> DataF
     """
     v = versions(raw_tenancies, lines, "tenancies").where(F.col("instant").isNotNull())
     staged = staging.tenancy_columns()
+    # Equal versions have the same instant, room and tenant, so those needn't be in the rank.
+    shared = {"instant": "instant", "roomId": "room_id", "tenant_id": "tenant_id"}
     projected = v.select(
         F.col("_id").alias("id"),
         F.col("instant"),
-        F.struct(*ordering("tenancies")).alias("_rank"),
+        F.struct(*[c for c in ordering("tenancies") if c not in shared]).alias("_rank"),
         *[c.alias(name) for name, c in staged.items() if name != "id"],
     )
     keys = ["id", "instant", *[name for name in staged if name != "id"]]
     distinct = projected.groupBy(*keys).agg(F.max("_rank").alias("_rank"))
-    order = Window.partitionBy("id").orderBy("instant", "_rank")
+    order = Window.partitionBy("id").orderBy(*[shared.get(c, f"_rank.{c}") for c in ordering("tenancies")])
     nxt = F.lead("instant").over(order)
     return distinct.select(
         "id",
