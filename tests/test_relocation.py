@@ -3,10 +3,11 @@
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 
 from nightledger.plans import staging
-from nightledger.plans.relocation import relocate_displaced_stays
+from nightledger.plans.relocation import _share_out, relocate_displaced_stays
 
 FROM = dt.date(2030, 1, 10)
 
@@ -62,3 +63,14 @@ def test_plan_keeps_the_rules(spark, seed, rooms, bookings):
         if not r.new_room_id:
             held = nights(r.move_from, r.check_out_date)
             assert not [room for room, open_nights in free.items() if kinds[room] & kinds[r.room_id] and held <= open_nights]
+
+
+def test_equal_stays_are_planned_as_one_count():
+    # Days are numbers here: stays from day 5 to 9, and gaps from day 0 to 7, 9 and 20.
+    counts = pd.DataFrame(
+        [(5, 9, 10**9, False), (9, 20, 10**6, False), (0, 7, 10**9, True), (0, 9, 10**6, True), (0, 20, 10**7, True)],
+        columns=["start", "end", "rows", "is_gap"],
+    )
+    shares = _share_out(("studio", "ELM"), counts)[["move_from", "check_out_date", "gap_end", "first", "last"]]
+    # The later stays get what the earlier ones leave of the longest gaps.
+    assert shares.values.tolist() == [[5, 9, 9, 1, 10**6], [5, 9, 20, 10**6 + 1, 11 * 10**6], [9, 20, 20, 1, 10**6]]
