@@ -247,17 +247,12 @@ def tenant_property_components(current: DataFrame, stg_rooms: DataFrame, stg_pro
     b = live_bookings(current).where(F.col("tenant_id").isNotNull())
     rooms = room_lifecycle(stg_rooms, stg_properties).where(F.col("property_id").isNotNull())
     pairs = b.join(rooms.select("room_id", "property_id").distinct(), "room_id").select("tenant_id", "property_id").distinct()
-    # Kinds are ordered so that the smallest node of a component is a tenant.
-    edges = pairs.select(
-        F.struct(F.lit(0).alias("kind"), F.col("tenant_id").alias("key")).alias("src"),
-        F.struct(F.lit(1).alias("kind"), F.col("property_id").alias("key")).alias("dst"),
-    )
+    pairs = with_known_size(pairs)
+    # Linking each tenant's first property to the others connects the same groups, and there are few properties.
+    first = pairs.groupBy("tenant_id").agg(F.min("property_id").alias("first"))
+    edges = pairs.join(first, "tenant_id").select(F.col("first").alias("src"), F.col("property_id").alias("dst"))
     labels = connected_components(edges)
-    sizes = labels.groupBy("label").agg(
-        F.count_if(F.col("node.kind") == 0).alias("component_tenants"),
-        F.count_if(F.col("node.kind") == 1).alias("component_properties"),
-    )
-    tenants = labels.where(F.col("node.kind") == 0).join(sizes, "label")
-    return tenants.select(
-        F.col("node.key").alias("tenant_id"), F.col("label.key").alias("component"), "component_tenants", "component_properties"
-    )
+    tenants = first.join(labels, F.col("first") == F.col("node")).select("tenant_id", "label")
+    groups = tenants.groupBy("label").agg(F.min("tenant_id").alias("component"), F.count("*").alias("component_tenants"))
+    groups = with_known_size(groups.join(labels.groupBy("label").agg(F.count("*").alias("component_properties")), "label"))
+    return tenants.join(groups, "label").select("tenant_id", "component", "component_tenants", "component_properties")
