@@ -441,31 +441,23 @@ def rooms_never_occupied(stg_properties: DataFrame, stg_rooms: DataFrame, stg_te
 def export_profile(properties: DataFrame, rooms: DataFrame, tenancies: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and longest value per export column.
 
-    Each table is profiled in one pass: counts and lengths as plain aggregates,
-    distinct counts through a (column, value) unpivot that aggregates map-side.
+    Each column is read and counted on its own, so a task holds the values of one column at a time.
     """
     parts = []
-    for table, df in (("property_export", properties), ("room_export", rooms), ("tenancy_export", tenancies)):
-        cols = df.columns
-        cells = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias(
-                "cell"
-            )
-        ).select("cell.column_name", "cell.value")
-        per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        # A null counted zero times gives the columns of an empty table their row.
-        names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
-        per_value = per_value.unionByName(names.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n")))
-        stats = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
+    tables = (("property_export", properties), ("room_export", rooms), ("tenancy_export", tenancies))
+    for table, df, column in ((table, df, c) for table, df in tables for c in df.columns):
+        per_value = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.when(F.col("value").isNull(), F.col("n"))
+        stats = per_value.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(nulls), F.lit(0)).alias("null_count"),
             F.count("value").alias("distinct_count"),
             F.max(F.char_length("value")).alias("max_chars"),
         )
         parts.append(
             stats.select(
                 F.lit(table).alias("table_name"),
-                "column_name",
+                F.lit(column).alias("column_name"),
                 F.col("rows").cast("long"),
                 F.col("null_count").cast("long"),
                 F.col("distinct_count").cast("long"),

@@ -1,8 +1,8 @@
 """What reports on bookings compare, join and pass on, on made-up tables."""
 
-from portfolios import portfolio
+from portfolios import STAYS, portfolio
 
-from nightledger.plans import models
+from nightledger.plans import models, quality
 
 
 def test_groups_of_tenants_are_found_among_their_properties(spark, monkeypatch):
@@ -13,3 +13,13 @@ def test_groups_of_tenants_are_found_among_their_properties(spark, monkeypatch):
     tenants = models.tenant_property_components(stays, rooms, properties).count()
     # There are six property ids, so the graph stays small however many tenants there are.
     assert tenants > 100 and 0 < len(linked) <= 36
+
+
+def test_profile_counts_one_column_at_a_time(spark):
+    # Made-up bookings.
+    stays = spark.createDataFrame([("t1", "r1", "u1", None, None, "active", None), ("t2", "r1", None, None, None, "x", None)], STAYS)
+    profile = quality.export_profile(stays.select("_id"), stays.select("_id").where("false"), stays)
+    assert "Generate" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in profile.collect()}
+    assert found["tenancy_export", "tenant_id"] == (2, 1, 1, 2) and found["tenancy_export", "status"] == (2, 0, 2, 6)
+    assert found["room_export", "_id"] == (0, 0, 0, None)
