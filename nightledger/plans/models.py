@@ -164,7 +164,8 @@ def booking_anomaly_scores(stg_tenancies: DataFrame, stg_rooms: DataFrame, stg_p
     lc = room_lifecycle(stg_rooms, stg_properties).groupBy("room_id").agg(
         F.min(F.least("room_deleted_at", "property_deleted_at")).alias("cutoff"), F.lit(True).alias("known_room")
     )
-    j = base.join(room_stats, "room_id", "left").join(tenant_stats, "tenant_id", "left").join(lc, "room_id", "left")
+    # Every join moves the bookings, so all that is known of a room is joined at once, and only its outcome goes on.
+    rooms = base.join(room_stats.join(lc, "room_id", "full"), "room_id", "left")
 
     def z(mu, sd, n):
         return F.when(
@@ -180,20 +181,22 @@ def booking_anomaly_scores(stg_tenancies: DataFrame, stg_rooms: DataFrame, stg_p
         "past_deletion": F.col("cutoff").isNotNull() & (F.col("check_out_date") > F.col("cutoff")),
         "late_update": F.datediff("updated_at", "check_out_date") > 365,
         "unusual_for_room": z("room_mu", "room_sd", "room_n") > 3,
-        "unusual_for_tenant": z("tenant_mu", "tenant_sd", "tenant_n") > 3,
     }
+    outcome = [F.coalesce(c, F.lit(False)).alias(name) for name, c in signals.items()]
+    room_z = z("room_mu", "room_sd", "room_n").alias("room_z")
+    j = rooms.select("id", "room_id", "tenant_id", "nights", room_z, *outcome).join(tenant_stats, "tenant_id", "left")
+    tenant_z = z("tenant_mu", "tenant_sd", "tenant_n")
+    fired = {**{name: F.col(name) for name in signals}, "unusual_for_tenant": tenant_z > 3}
     weights = {
         "missing_date": 3.0, "empty_stay": 2.0, "inverted_stay": 3.0, "unknown_room": 2.0, "no_room_id": 2.0,
         "past_deletion": 1.0, "late_update": 1.0, "unusual_for_room": 1.0, "unusual_for_tenant": 1.0,
     }
-    fired = [F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in signals.items()]
-    score = sum(F.coalesce(c, F.lit(False)).cast("double") * weights[n] for n, c in signals.items())
-    score = score + F.least(z("room_mu", "room_sd", "room_n"), F.lit(6.0)) / 6 + F.least(
-        z("tenant_mu", "tenant_sd", "tenant_n"), F.lit(6.0)
-    ) / 6
+    score = sum(c.cast("double") * weights[name] for name, c in fired.items())
+    score = score + F.least("room_z", F.lit(6.0)) / 6 + F.least(tenant_z, F.lit(6.0)) / 6
+    reasons = F.array(*[F.when(c, F.lit(name)) for name, c in fired.items()])
     return j.select(
         "id", "room_id", "tenant_id", F.round(score, 4).alias("anomaly_score"),
-        F.filter(F.array(*fired), lambda x: x.isNotNull()).alias("reasons"),
+        F.filter(reasons, lambda x: x.isNotNull()).alias("reasons"),
     )
 
 

@@ -23,3 +23,13 @@ def test_profile_counts_one_column_at_a_time(spark):
     found = {(r.table_name, r.column_name): tuple(r)[2:] for r in profile.collect()}
     assert found["tenancy_export", "tenant_id"] == (2, 1, 1, 2) and found["tenancy_export", "status"] == (2, 0, 2, 6)
     assert found["room_export", "_id"] == (0, 0, 0, None)
+
+
+def test_anomaly_scores_move_the_bookings_through_two_joins(spark):
+    properties, rooms, stays = portfolio(spark, 5, rooms=6, bookings=40)
+    plan, joins = models.booking_anomaly_scores(stays, rooms, properties)._jdf.queryExecution().optimizedPlan(), 0
+    # Bookings are on the left of each join.
+    while plan.children().nonEmpty():
+        joins += plan.nodeName() == "Join"
+        plan = plan.children().head()
+    assert joins == 2
