@@ -179,14 +179,16 @@ def audit_orphan_rooms(raw_rooms: DataFrame, raw_properties: DataFrame, raw_tena
 def duplicate_ids(raw: DataFrame, table: str) -> DataFrame:
     """Ids occurring in more than one row, with the number of distinct rows among them.
 
-    Two aggregations, each with map-side combining: rows collapse to distinct
-    full rows first, so a hot id never gathers all its copies in one task.
+    Ids are counted first, so full rows are compared only for those that occur again. These collapse to distinct rows
+    within tasks, so a hot id never gathers all its copies in one task.
     """
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = with_known_size(raw.groupBy("_id").count().where("count > 1").select(F.col("_id").alias("_repeated")))
+    rows = raw.join(repeated, F.col("_id").eqNullSafe(F.col("_repeated")), "left_semi")
+    per_row = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = per_row.groupBy("_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return per_id.where(F.col("rows") > 1).select(
+    return per_id.select(
         F.lit(table).alias("table_name"),
         F.col("_id").alias("id"),
         F.col("rows").cast("long"),

@@ -33,3 +33,14 @@ def test_anomaly_scores_move_the_bookings_through_two_joins(spark):
         joins += plan.nodeName() == "Join"
         plan = plan.children().head()
     assert joins == 2
+
+
+def test_full_rows_are_compared_only_for_repeated_ids(spark, monkeypatch):
+    # Made-up bookings: t1 comes three times in two versions, the other ids once.
+    rows = [("t1", "r1", "u1", None, None, s, None) for s in ("active", "active", "cancelled")]
+    rows += [(f"t{i}", "r1", "u1", None, None, "active", None) for i in range(2, 30)]
+    kept = []
+    monkeypatch.setattr(quality, "with_known_size", lambda df: kept.extend(df.collect()) or df)
+    found = quality.duplicate_ids(spark.createDataFrame(rows, STAYS), "tenancy_export").collect()
+    assert [tuple(r) for r in kept] == [("t1",)]
+    assert [tuple(r) for r in found] == [("tenancy_export", "t1", 3, 2)]
