@@ -73,7 +73,7 @@ def publish(df: DataFrame, root: str, namespace: str, name: str) -> str:
     """Write `df` as a new version of namespace.name and make it current; returns its path."""
     spark = df.sparkSession
     path = f"{relation_root(root, namespace, name)}/v={new_version_token()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     ensure_namespace(spark, root, namespace)
     register(spark, namespace, name, path)
     return path
