@@ -33,7 +33,11 @@ EXPORT_LINES_SCHEMA = StructType(
 )
 
 
-def export_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+#: An export of many files is taken in few batches, each read by many tasks.
+FILES_PER_BATCH = 100
+
+
+def export_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(EXPORT_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
