@@ -12,22 +12,21 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import accepts_date_text, instant_micros, written_date
 from nightledger.sources import catalog
-from nightledger.sources.export_lines import value_text, value_type
 from nightledger.sources.jsonl import COLLECTIONS, read_checked_lines
 
 NAMESPACE = "inferred"
 
 
 def inferred_types(documents: DataFrame) -> DataFrame:
-    """(column_name, column_type) for each key of `documents` (a map of variants named fields) with a value other than null.
+    """(column_name, column_type) for each key of `documents` (a map of texts named fields) with a value other than null.
 
     A column is 'date' if all its values are dates YYYY-MM-DD, else 'timestamp' if all pass the date rule of staging,
-    else 'string'. Numbers, booleans, arrays and objects count as text, as JSON writes them.
+    else 'string'. Numbers, booleans, arrays and objects count as text, as JSON writes them; none of these reads as a date.
     """
-    values = documents.select(F.explode("fields").alias("column_name", "value")).where(value_type(F.col("value")) != "VOID")
-    text = F.when(value_type(F.col("value")) == "STRING", value_text(F.col("value")))
-    is_date = F.coalesce((F.length(text) == 10) & written_date(text).isNotNull(), F.lit(False))
-    types = values.groupBy("column_name").agg(F.every(is_date).alias("dates"), F.every(accepts_date_text(text)).alias("times"))
+    # With a plain explode, Spark filters empty maps first and parses each line again for that.
+    values = documents.select(F.explode_outer("fields").alias("column_name", "text")).where("text is not null")
+    checked = values.select("column_name", (F.length("text") == 10).alias("short"), accepts_date_text("text").alias("dated"))
+    types = checked.groupBy("column_name").agg(F.every(F.col("short") & F.col("dated")).alias("dates"), F.every("dated").alias("times"))
     kind = F.when(F.col("dates"), "date").when(F.col("times"), "timestamp").otherwise("string")
     return types.select("column_name", kind.alias("column_type"))
 
@@ -44,13 +43,12 @@ def load_inferred(spark: SparkSession, folder: str, target_root: str, table: str
     Timestamps are stored as instants; a text without an offset is read as UTC. A line that isn't one JSON object fails
     the load, blank lines are skipped, and a folder without any value gives a table without rows or columns to report.
     """
-    fields = F.try_variant_get(F.parse_json("line"), "$", "map<string,variant>").alias("fields")
-    documents = read_checked_lines(spark, folder).select(fields)
+    documents = read_checked_lines(spark, folder, F.try_variant_get(F.try_parse_json("line"), "$", "map<string,string>"), "fields")
     # One row for each column of the table.
     types = {row.column_name: row.column_type for row in inferred_types(documents).orderBy("column_name").collect()}
     if not types:
         return spark.createDataFrame([], "column_name string, column_type string, filled long")
-    columns = [_typed(value_text(F.try_element_at("fields", F.lit(name))), kind).alias(name) for name, kind in types.items()]
+    columns = [_typed(F.try_element_at("fields", F.lit(name)), kind).alias(name) for name, kind in types.items()]
     catalog.publish(documents.select(columns), target_root, NAMESPACE, table)
     stored = catalog.read_current(spark, target_root, NAMESPACE, table)
     # Counted by place, as a name may hold any character.

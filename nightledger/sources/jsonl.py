@@ -9,7 +9,7 @@ file splits in parallel; there is no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import snake_case_name
@@ -28,18 +28,21 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(line): the lines of a folder that are not blank; reading one that isn't exactly one JSON object fails."""
+def read_checked_lines(spark: SparkSession, folder: str, value: Column, name: str) -> DataFrame:
+    """`value` as column `name` for each line of a folder that isn't blank; a line that isn't exactly one JSON object fails.
+
+    `value` reads the trimmed text from column line. If it uses try_parse_json("line"), a line is parsed once for both.
+    """
     lines = spark.read.text(folder).select(trimmed_body("value").alias("line")).where("line != ''")
     single = is_single_object(F.col("line"), F.try_parse_json("line"))
     failure = F.raise_error(F.concat(F.lit("not exactly one JSON object: "), F.substring("line", 1, 200)))
-    return lines.select(F.when(single, F.col("line")).otherwise(failure).alias("line"))
+    return lines.select(F.when(single, value).otherwise(failure).alias(name))
 
 
 def read_export_jsonl(spark: SparkSession, folder: str, collection: str) -> DataFrame:
     """One export folder as a DataFrame with the export's raw field names; blank lines are skipped."""
     record = F.from_json("line", COLLECTION_SCHEMAS[collection], {"mode": "FAILFAST"})
-    return read_checked_lines(spark, folder).select(record.alias("record")).select("record.*")
+    return read_checked_lines(spark, folder, record, "record").select("record.*")
 
 
 def load_raw(spark: SparkSession, jsonl_dir: str, collection: str) -> DataFrame:
