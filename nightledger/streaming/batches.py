@@ -18,7 +18,7 @@ from nightledger.sources.catalog import SUCCESS_MARKER, _fs
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from nightledger.functions.dates import instant_micros
 from nightledger.functions.text import is_cancelled
-from nightledger.operators.latest import latest_by, latest_tenancy_versions
+from nightledger.operators.latest import TENANCY_TIE_BREAK, latest_by
 from nightledger.operators.overlaps import overlap_days, overlap_pairs
 from nightledger.plans.staging import tenancy_columns
 from nightledger.sources.export_lines import delta_records
@@ -33,6 +33,14 @@ ALERT = "line_id long, id string, other_id string, room_id string, first_night d
 BOOKING_COLUMNS = ("id", "room_id", "check_in_date", "check_out_date", "instant", "line_id")
 
 
+def _exported(raw_tenancies: DataFrame) -> DataFrame:
+    """The latest exported version of each booking, as far as its nights need it."""
+    # Versions that agree up to the room hold the same nights, so the tie-break stops there.
+    order = ["instant", *TENANCY_TIE_BREAK[: TENANCY_TIE_BREAK.index("roomId") + 1]]
+    latest = latest_by(raw_tenancies.withColumn("instant", instant_micros("updatedAt")), "_id", order, ["_id", *order])
+    return latest.withColumn("line_id", F.lit(None).cast("long"))
+
+
 def _bookings(raw: DataFrame) -> DataFrame:
     """Raw bookings with instant and line_id as id, room, dates; the room is null if they hold no night in it."""
     staged = tenancy_columns()
@@ -42,13 +50,25 @@ def _bookings(raw: DataFrame) -> DataFrame:
     return dated.withColumn("room_id", F.when(holds, F.col("room_id"))).select(*BOOKING_COLUMNS)
 
 
+def _split(bookings: DataFrame, column: str, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bookings whose `column` may be among `values`, and those where it is not, without a shuffle of bookings.
+
+    Tasks get the hashes of the values, 8 bytes each, whose number is bounded by the lines between two copies. A hash can
+    let a few others into the first part, so an exact join has to follow where that matters.
+    """
+    hashes = F.broadcast(values.select(F.xxhash64(column).alias("_hash")).distinct())
+    listed = F.xxhash64(bookings[column]) == hashes["_hash"]
+    return bookings.join(hashes, listed, "left_semi"), bookings.join(hashes, listed, "left_anti")
+
+
 def _stored_bookings(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
     """The latest state of each booking before a batch."""
     copy = max(b for b in committed_batches(spark, f"{out_root}/bookings") if b < batch_id)
     bookings = read_batches(spark, f"{out_root}/bookings", StructType.fromDDL(BOOKING), upto=copy).where(F.col("batch_id") == copy)
     states = read_batches(spark, f"{out_root}/states", StructType.fromDDL(STATE), upto=batch_id - 1)
     changed = latest_by(states.where((F.col("batch_id") > copy) & F.col("line_id").isNotNull()), "id", [F.col("line_id")], BOOKING_COLUMNS)
-    return bookings.select(*BOOKING_COLUMNS).join(changed, "id", "left_anti").unionByName(changed)
+    maybe, unchanged = _split(bookings.select(*BOOKING_COLUMNS), "id", changed)
+    return unchanged.unionByName(maybe.join(changed, "id", "left_anti")).unionByName(changed)
 
 
 def _states(before: DataFrame, updates: DataFrame) -> DataFrame:
@@ -56,7 +76,7 @@ def _states(before: DataFrame, updates: DataFrame) -> DataFrame:
 
     Outdated updates make no state. `was` is the stay of the state before, `until` the line that ends a state.
     """
-    known = before.join(updates.select("id").distinct(), "id", "left_semi").withColumn("line_id", F.lit(None).cast("long"))
+    known = _split(before, "id", updates)[0].join(updates.select("id").distinct(), "id", "left_semi").withColumn("line_id", F.lit(None).cast("long"))
     lines = Window.partitionBy("id").orderBy(F.asc_nulls_first("line_id"))
     newest = F.max("instant").over(lines.rowsBetween(Window.unboundedPreceding, -1))
     current = known.unionByName(updates).withColumn("newest", newest).where("newest is null or instant >= newest").drop("newest")
@@ -67,7 +87,9 @@ def _states(before: DataFrame, updates: DataFrame) -> DataFrame:
 def _alerts(states: DataFrame, before: DataFrame) -> DataFrame:
     """One row per line and clash that exists after the line but not just before it."""
     new = states.where("line_id is not null and room_id is not null")
-    others = before.join(states.select("id").distinct(), "id", "left_anti").join(new.select("room_id").distinct(), "room_id", "left_semi")
+    # The search for pairs compares rooms itself, so a few bookings of other rooms do no harm.
+    maybe, others = _split(_split(before, "room_id", new)[0], "id", states)
+    others = others.unionByName(maybe.join(states.select("id").distinct(), "id", "left_anti"))
     unchanged = others.select("id", "room_id", "check_in_date", "check_out_date", F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("long").alias("until"))
     rivals = unchanged.unionByName(states.where("room_id is not null").select(unchanged.columns))
     at_line = F.expr("a_id != b_id and coalesce(b_line_id < a_line_id, true) and coalesce(a_line_id < b_until, true)")
@@ -92,8 +114,7 @@ def stream_double_booking_alerts(
     `raw_tenancies` are the bookings before the first line; they are read only when `out_root` is new.
     """
     if not committed_batches(spark, f"{out_root}/bookings"):
-        exported = latest_tenancy_versions(raw_tenancies)
-        write_batch(_bookings(exported.select("*", instant_micros("updatedAt").alias("instant"), F.lit(None).cast("long").alias("line_id"))), f"{out_root}/bookings", -1)
+        write_batch(_bookings(_exported(raw_tenancies)), f"{out_root}/bookings", -1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{out_root}/alerts"):

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from nightledger.streaming.double_bookings import stream_double_booking_alerts
+from nightledger.streaming.double_bookings import _split, stream_double_booking_alerts
 from portfolios import FIRST, STAYS, nights
 
 LINES = "line_id long, collection string, exported_at timestamp_ntz, body string"
@@ -62,3 +62,16 @@ def test_alerts_equal_a_replay_line_by_line(spark, seed, borders, batches_per_co
         alerts = stream_double_booking_alerts(spark, base, f"{folder}/lines", f"{folder}/out", f"{folder}/checkpoint", batches_per_copy)
     rows = [tuple(a) for a in alerts.collect()]
     assert len(rows) == len(set(rows)) > 10 and set(rows) == replay(exported, updates)
+
+
+def test_long_lists_of_ids_shuffle_no_bookings(spark):
+    bookings = spark.range(1000).selectExpr("if(id % 10 = 0, null, cast(id as string)) as id")
+    values = spark.range(500, 2000).selectExpr("cast(id as string) as id")
+    maybe, others = _split(bookings, "id", values)
+    assert maybe.count() == 450 and others.count() == 550
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert all("SortMergeJoin" not in part._jdf.queryExecution().executedPlan().toString() for part in (maybe, others))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
