@@ -1,7 +1,8 @@
 """What a delta export changes in occupancy, and a stored monthly mart that follows it.
 
-A delta names the documents it restates, so only the rooms that these touch, before or after, can change. The bookings
-of those rooms are found by id lists and resolved to their latest versions in both states; nothing else is aggregated.
+A delta names the documents it restates, so only the rooms that these touch, before or after, can change. One aggregation
+finds the latest version of each booking in both states. After a short delta it reads only the bookings of touched rooms,
+found by id lists; with long lists those joins would move more than the aggregation of all bookings.
 """
 
 from __future__ import annotations
@@ -13,59 +14,99 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import ratio_half_up
-from nightledger.operators.intervals import mask_days
+from nightledger.operators.intervals import clip, mask_days, with_month_masks
 from nightledger.plans import staging
-from nightledger.plans.delta import STAGE, current_raw, versions
-from nightledger.plans.occupancy import NAME, monthly_occupancy, occupancy_room_months
+from nightledger.plans.calendar import lease_bounds
+from nightledger.plans.delta import STAGE, current_raw, ordering, versions
+from nightledger.plans.occupancy import NAME, available_room_months, live_stays, monthly_occupancy, room_month_occupancy
+from nightledger.plans.rooms import room_lifecycle
 from nightledger.session import cut_lineage, with_known_size
 from nightledger.sources import catalog
 from nightledger.sources.export_lines import delta_records
 
 MARTS, MONTHLY = "marts", "fm_occupancy_rate_current"
+#: Restated documents up to which a delta is short: lists of the ids that they touch then fit into every task.
+SHORT_DELTA = 10_000
+STATES = ("before", "after")
 
 
 class TouchedRooms(NamedTuple):
-    """Staged properties, and the current rooms and bookings of all rooms that a delta touches."""
+    """Staged properties, the rooms that a delta touches in both states, and their occupied nights where these matter."""
 
     properties: DataFrame
     rooms_before: DataFrame
     rooms_after: DataFrame
-    stays_before: DataFrame
-    stays_after: DataFrame
+    #: (room_id, month, before, after): day masks of the months that differ, and of all months of restated rooms.
+    nights: DataFrame
 
 
-def touched_rooms(exports, lines: DataFrame) -> TouchedRooms:
-    none = lines.where("false")
+def stays_in_both_states(tenancies: DataFrame, lines: DataFrame) -> DataFrame:
+    """(room_id, check_in_date, check_out_date, status, before, after): the latest stay of each booking in both states.
 
-    def current(base: DataFrame, some_lines: DataFrame, collection: str) -> DataFrame:
-        return STAGE[collection](current_raw(base, some_lines, collection))
+    A stay that the delta leaves alone is one row with both flags set.
+    """
+    # Versions that agree up to the room hold the same nights, so the fields after it needn't be compared or moved.
+    order = ordering("tenancies")
+    version = F.struct(*order[: order.index("roomId") + 1])
+    exported = F.col("source") == 0
+    latest = versions(tenancies, lines, "tenancies").groupBy("_id").agg(
+        F.max(F.when(exported, version)).alias("before"), F.max(F.when(~exported, version)).alias("restated")
+    )
+
+    def stay(version: Column, *flags: bool) -> Column:
+        fields = [version[c].alias(c) for c in ("roomId", "checkInDate", "checkOutDate", "status")]
+        return F.struct(*fields, *[F.lit(flag).alias(state) for flag, state in zip(flags, STATES)])
+
+    before, after = F.col("before"), F.col("after")
+    same = stay(before).eqNullSafe(stay(after))
+    rows = F.when(same, F.array(stay(after, True, True))).otherwise(F.array(stay(before, True, False), stay(after, False, True)))
+    staged = staging.tenancy_columns()
+    columns = [staged[c].alias(c) for c in ("room_id", "check_in_date", "check_out_date", "status")]
+    return latest.select("before", F.greatest("before", "restated").alias("after")).select(F.inline(rows)).select(*columns, *STATES)
+
+
+def _occupied_nights(stays: DataFrame, properties: DataFrame) -> DataFrame:
+    """(room_id, month, before, after): nights that the stays occupy in each state, within the span of all leases."""
+    bounds = lease_bounds(properties)
+    leased = clip(live_stays(stays, *STATES), "stay_start", "stay_end", bounds.select("lo").scalar(), F.date_add(bounds.select("hi").scalar(), 1))
+    masks = [F.coalesce(F.bit_or(F.when(F.col(state), F.col("mask"))), F.lit(0)).alias(state) for state in STATES]
+    return with_month_masks(leased, "stay_start", "stay_end", "mask").groupBy("room_id", "month").agg(*masks)
+
+
+def touched_rooms(exports, lines: DataFrame, short_delta: int = SHORT_DELTA) -> TouchedRooms:
+    """What a delta touches; `short_delta` decides only how its bookings are found."""
 
     def ids(*frames: DataFrame) -> DataFrame:
         return with_known_size(reduce(DataFrame.union, frames).where("_id is not null").distinct())
 
-    restated = ids(delta_records(lines, "tenancies").select("_id"))
-    # Any version counts as touching its room; that adds rooms without a change, which show no difference later.
-    changed = versions(exports.tenancies.join(restated, "_id", "left_semi"), lines, "tenancies")
-    rooms = ids(changed.select(F.col("roomId").alias("_id")), delta_records(lines, "rooms").select("_id"))
-    of_rooms = exports.tenancies.join(rooms.select(F.col("_id").alias("roomId")), "roomId", "left_semi")
-    # A booking may have moved to one of the rooms or away, so all versions of each are needed.
-    bookings = exports.tenancies.join(ids(of_rooms.select("_id"), restated), "_id", "left_semi")
-    room_rows = exports.rooms.join(rooms, "_id", "left_semi")
-    at_rooms = rooms.select(F.col("_id").alias("room_id"))
-    return TouchedRooms(
-        staging.stage_properties(exports.properties),
-        current(room_rows, none, "rooms"),
-        current(room_rows, lines, "rooms"),
-        current(bookings, none, "tenancies").join(at_rooms, "room_id", "left_semi"),
-        current(bookings, lines, "tenancies").join(at_rooms, "room_id", "left_semi"),
-    )
+    restated, restated_rooms = (ids(delta_records(lines, c).select("_id")) for c in ("tenancies", "rooms"))
+    bookings = exports.tenancies
+    if restated.count() + restated_rooms.count() <= short_delta:
+        # Any version counts as touching its room; that adds rooms without a change, which show no difference later.
+        changed = versions(bookings.join(restated, "_id", "left_semi"), lines, "tenancies")
+        rooms = ids(changed.select(F.col("roomId").alias("_id")), restated_rooms)
+        of_rooms = bookings.join(rooms.select(F.col("_id").alias("roomId")), "roomId", "left_semi")
+        # A booking may have moved to one of the rooms or away, so all versions of each are needed.
+        bookings = bookings.join(ids(of_rooms.select("_id"), restated), "_id", "left_semi")
+    properties = staging.stage_properties(exports.properties)
+    nights = _occupied_nights(stays_in_both_states(bookings, lines), properties)
+    listed = restated_rooms.select(F.col("_id").alias("room_id"), F.lit(True).alias("restated"))
+    nights = with_known_size(nights.join(listed, "room_id", "left").where("restated or before <> after").drop("restated"))
+    touched = nights.select(F.col("room_id").alias("_id")).union(restated_rooms)
+    room_rows = exports.rooms.join(touched, "_id", "left_semi")
+    before, after = (STAGE["rooms"](current_raw(room_rows, some, "rooms")) for some in (lines.where("false"), lines))
+    return TouchedRooms(properties, before, after, nights)
 
 
 def _both_states(touched: TouchedRooms) -> DataFrame:
     """Room-months of the touched rooms before and after, told apart by column after."""
-    before = occupancy_room_months(touched.properties, touched.rooms_before, touched.stays_before, NAME)
-    after = occupancy_room_months(touched.properties, touched.rooms_after, touched.stays_after, NAME)
-    return before.withColumn("after", F.lit(False)).unionByName(after.withColumn("after", F.lit(True)))
+
+    def room_months(rooms: DataFrame, state: str) -> DataFrame:
+        available = available_room_months(room_lifecycle(rooms, touched.properties), NAME)
+        occupied = touched.nights.select("room_id", "month", F.col(state).alias("occupied_mask"))
+        return room_month_occupancy(available, occupied).withColumn("after", F.lit(state == "after"))
+
+    return room_months(touched.rooms_before, "before").unionByName(room_months(touched.rooms_after, "after"))
 
 
 def occupancy_change_report(exports, lines: DataFrame) -> DataFrame:

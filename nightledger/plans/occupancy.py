@@ -44,10 +44,10 @@ from nightledger.plans.rooms import availability_intervals, room_lifecycle
 NAME = ("property_name",)
 
 
-def live_stays(stg_tenancies: DataFrame) -> DataFrame:
+def live_stays(stg_tenancies: DataFrame, *more: str) -> DataFrame:
     """Bookings that occupy nights: a room id, not cancelled, check-in before check-out.
 
-    Returns (room_id, stay_start, stay_end).
+    Returns (room_id, stay_start, stay_end) and the columns in `more`.
     """
     return stg_tenancies.where(
         F.col("room_id").isNotNull()
@@ -57,6 +57,7 @@ def live_stays(stg_tenancies: DataFrame) -> DataFrame:
         "room_id",
         F.col("check_in_date").alias("stay_start"),
         F.col("check_out_date").alias("stay_end"),
+        *more,
     )
 
 

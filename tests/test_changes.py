@@ -56,6 +56,14 @@ def test_change_report_equals_sets_of_days(spark, tables):
     assert changes.occupancy_change_report(exports, none).count() == 0
 
 
+def test_long_deltas_find_the_same_nights_with_one_shuffle_of_bookings(tables):
+    exports, lines = tables
+    listed, all_bookings = (changes.touched_rooms(exports, lines, short_delta) for short_delta in (10**9, 0))
+    assert as_bag(listed.nights.collect()) == as_bag(all_bookings.nights.collect()) and not listed.nights.isEmpty()
+    plan = changes.stays_in_both_states(exports.tenancies, lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def files(folder):
     return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(folder) for f in names}
 
