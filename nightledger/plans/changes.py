@@ -147,7 +147,7 @@ def monthly_difference(touched: TouchedRooms) -> DataFrame:
 def build_monthly_mart(spark: SparkSession, exports, target_root: str) -> None:
     """Store the monthly mart of the current rooms and bookings, one part for each month, replacing all parts."""
     none = exports.rooms.sparkSession.createDataFrame([], "line_id long, collection string, exported_at timestamp_ntz, body string")
-    rooms, stays = (STAGE[c](current_raw(base, none, c)) for c, base in (("rooms", exports.rooms), ("tenancies", exports.tenancies)))
+    rooms, stays = STAGE["rooms"](current_raw(exports.rooms, none, "rooms")), stays_in_both_states(exports.tenancies, none)
     mart = monthly_occupancy(staging.stage_properties(exports.properties), rooms, stays)
     catalog.publish_parts(mart, target_root, MARTS, MONTHLY, "month", replace_all=True)
 
