@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.rejection import texts_by_digest, without_texts
 from nightledger.llm.samples import labelled_sample
 from nightledger.llm.words import hash_words, slices
 
@@ -92,7 +91,7 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
             for start, part in slices(batch["text"]):
                 features, words = _features(part)
                 marginals = _marginals(shared.value, features, words.bounds)
-                score = _logistic(_evidence(marginals, words.bounds) @ shared.value.document)
+                score = _scores(shared.value, marginals, words.bounds)
                 spans = np.flatnonzero(marginals >= 0.5)
                 places = pa.array(np.searchsorted(spans, words.bounds), pa.int32())
                 lists = pa.ListArray.from_arrays(places, pa.array(words.starts[spans], pa.int64()))
@@ -104,9 +103,24 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose text scores less than 0.5, whatever their id."""
-    toxic = toxic_spans(texts_by_digest(docs, text_col), model, "digest", "text").where("score >= 0.5")
-    return without_texts(docs, toxic, text_col)
+    """The rows of `docs` whose text scores less than 0.5, whatever their id.
+
+    Each task passes on the rows it accepts, so no text is shuffled however many are toxic.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, part in slices(batch[text_col]):
+                features, words = _features(part)
+                score = _scores(shared.value, _marginals(shared.value, features, words.bounds), words.bounds)
+                yield batch.slice(start, len(part)).filter(pa.array(score < 0.5))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
+def _scores(model: ToxicityModel, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return _logistic(_evidence(marginals, bounds) @ model.document)
 
 
 def _features(texts: pa.Array):

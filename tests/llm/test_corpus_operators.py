@@ -174,6 +174,7 @@ def test_toxic_words_are_found_in_new_documents(spark):
     at = rows[201].toxic_at[0]
     assert texts[201][at:].startswith(("grubble", "snorkwit"))
     assert drop_toxic(docs, model).count() == sum(r.score < 0.5 for r in rows.values())
+    assert "Exchange" not in drop_toxic(docs, model)._jdf.queryExecution().executedPlan().toString()
     assert kept_of_odd_ids(spark, texts[201], texts[202], lambda d: drop_toxic(d, model)) == [None, 1]
 
 
