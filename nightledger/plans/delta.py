@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import instant_micros
-from nightledger.operators.latest import TENANCY_TIE_BREAK, latest_by
+from nightledger.operators.latest import ID_FIELDS, TENANCY_TIE_BREAK, latest_by
 from nightledger.plans import staging
 from nightledger.plans.facts import tenancy_facts
 from nightledger.plans.rooms import room_lifecycle
@@ -61,7 +61,7 @@ def current_raw(base: DataFrame | None, lines: DataFrame, collection: str) -> Da
     """One raw row per id: the latest version across the base export and the delta lines."""
     fields = COLLECTION_FIELDS[collection]
     v = versions(base, lines, collection)
-    return latest_by(v, "_id", ordering(collection), list(fields)).select(*fields)
+    return latest_by(v, "_id", ordering(collection), list(fields), ID_FIELDS).select(*fields)
 
 
 def current_after_delta(base: DataFrame | None, lines: DataFrame, collection: str) -> DataFrame:

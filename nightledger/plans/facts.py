@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.text import UNKNOWN
+from nightledger.functions.text import UNKNOWN, pack_id, unpack_id
 from nightledger.operators.positions import with_positions
 
 FACT_COLUMNS = (
@@ -38,19 +38,19 @@ def tenancy_facts(stg_tenancies: DataFrame, stg_rooms: DataFrame, stg_properties
     """Every booking, cancelled and orphaned ones too; repeated rooms or properties fan out.
 
     The booking side is the large one and streams through a shuffle join on
-    room_id; AQE splits a skewed room partition. A NULL room id matches nothing.
+    room_id, with packed ids; AQE splits a skewed room partition. A NULL room id matches nothing.
     """
-    rooms = rooms_with_property(stg_rooms, stg_properties)
-    t = stg_tenancies.alias("t")
+    rooms = rooms_with_property(stg_rooms, stg_properties).withColumn("room_id", pack_id("room_id"))
+    t = stg_tenancies.withColumns({c: pack_id(c) for c in ("id", "tenant_id", "room_id")}).alias("t")
     joined = t.join(rooms.alias("x"), F.col("t.room_id") == F.col("x.room_id"), "left")
     return joined.select(
-        F.col("t.id"),
-        F.col("t.tenant_id"),
+        unpack_id("t.id").alias("id"),
+        unpack_id("t.tenant_id").alias("tenant_id"),
         F.col("t.check_in_date"),
         F.col("t.check_out_date"),
         F.col("t.status"),
         F.col("t.updated_at"),
-        F.col("t.room_id"),
+        unpack_id("t.room_id").alias("room_id"),
         F.col("x.room_updated_at"),
         F.coalesce(F.col("x.property_name"), F.lit(UNKNOWN)).alias("property_name"),
         F.coalesce(F.col("x.property_city"), F.lit(UNKNOWN)).alias("property_city"),

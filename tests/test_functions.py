@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import instant_micros, written_date
-from nightledger.functions.text import ratio_half_up, snake_case, snake_case_name, upper_or_unknown
+from nightledger.functions.text import pack_id, ratio_half_up, snake_case, snake_case_name, unpack_id, upper_or_unknown
+from nightledger.operators.latest import latest_by
 
 DATE_CASES = [
     ("2025-01-10", dt.date(2025, 1, 10)),
@@ -102,3 +103,19 @@ def test_ratio_half_up_is_exact(spark):
 
     assert got == [half_up(n, d) for n, d in rows]
     assert got[0] == 0.0713
+
+
+def test_packed_ids_are_short_and_lose_nothing(spark):
+    ids = ["r_5c2170a80000d2054ac257c8", "r_5C2170A8", "r_5c2", "r_", "r", "", "é_12ab", "room 7", "ab12\n", "ÿÿ12", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", pack_id("id").alias("packed"))
+    rows = packed.select("*", unpack_id("packed").alias("again")).collect()
+    assert all(r.id == r.again for r in rows) and len({bytes(r.packed) for r in rows if r.id is not None}) == len(ids) - 1
+    assert len(rows[0].packed) == 14
+
+
+def test_latest_version_among_packed_and_other_ids(spark):
+    rooms = ["r_12ab", "r_12", "r_1", "r_12zz", "r_12a", "R_ffff", None, "é"]
+    rows = [(k, 1, a, b) for k in ("t_00", "other", None) for a in rooms for b in rooms if k != "t_00" or "é" not in (a, b)]
+    df = spark.createDataFrame(rows, "id string, at int, room string, tenant string")
+    found = latest_by(df, "id", ["at", "room", "tenant"], ["id", "room", "tenant"], ids=("id", "room", "tenant")).collect()
+    assert set(found) == {("t_00", "r_12zz", "r_12zz"), ("other", "é", "é"), (None, "é", "é")}
