@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from nightledger.plans.anonymous import anonymous_stay_release
+from nightledger.plans.anonymous import anonymous_stay_release, city_stays
 from portfolios import live, portfolio
 
 
@@ -44,3 +44,11 @@ def test_groups_do_not_depend_on_the_size_of_a_task(spark):
     alone = anonymous_stay_release(current, rooms, properties, 6)
     together = anonymous_stay_release(current, rooms, properties, 6, stays_in_a_task=15)
     assert alone.count() > 5 and set(alone.collect()) == set(together.collect())
+
+
+def test_stays_of_a_tenant_in_a_city_stay_together(spark):
+    properties, rooms, current = portfolio(spark, 7, 12, 200, 20)
+    tenants = city_stays(current, rooms, properties).collect()
+    people = {b.tenant_id for b in live(current) if b.tenant_id}
+    assert len({t.tenant for t in tenants}) == len(tenants) and len(people) <= len(tenants) <= len(people) * len({t.city for t in tenants})
+    assert sum(s.bookings for t in tenants for s in t.stays) == sum(b.tenant_id is not None for b in live(current))
