@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import end_of_day_micros, instant_micros
-from nightledger.functions.text import is_cancelled, ratio_half_up
+from nightledger.functions.text import is_cancelled, pack_id, ratio_half_up
 from nightledger.operators.intervals import (
     clip,
     mask_days,
@@ -157,7 +157,9 @@ def total_counts(room_months: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def monthly_occupancy(stg_properties, stg_rooms, stg_tenancies, calendar: str = "all") -> DataFrame:
-    rm = occupancy_room_months(stg_properties, stg_rooms, stg_tenancies, NAME, calendar)
+    # Room ids only match rooms with stays here, so they are shuffled packed.
+    rooms, stays = stg_rooms.withColumn("id", pack_id("id")), stg_tenancies.withColumn("room_id", pack_id("room_id"))
+    rm = occupancy_room_months(stg_properties, rooms, stays, NAME, calendar)
     return monthly_counts(rm, NAME)
 
 

@@ -70,7 +70,9 @@ def full_refresh(spark: SparkSession, jsonl_dir: str, target_root: str) -> DataF
     props, rooms_, tenancies = (spark.table(f"{STAGING}.{view}") for view in STAGING_VIEWS)
     catalog.publish(calendar.date_dimension(props), target_root, STAGING, "dim_date")
     catalog.publish(facts.tenancy_facts(tenancies, rooms_, props), target_root, MARTS, "fd_tenancies")
-    catalog.publish(occupancy.monthly_occupancy(props, rooms_, tenancies), target_root, MARTS, "fm_occupancy_rate")
+    # The stored facts have every booking, mostly with those of the same room together, so tasks combine a room's months.
+    stays = catalog.read_current(spark, target_root, MARTS, "fd_tenancies")
+    catalog.publish(occupancy.monthly_occupancy(props, rooms_, stays), target_root, MARTS, "fm_occupancy_rate")
     monthly = catalog.read_current(spark, target_root, MARTS, "fm_occupancy_rate")
     catalog.publish(alltime_from_monthly(monthly), target_root, MARTS, "fsum_occupancy_rate")
     return relation_counts(spark, target_root)

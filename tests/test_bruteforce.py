@@ -14,7 +14,10 @@ from nightledger.operators.components import connected_components
 from nightledger.operators.frequent import frequent_items
 from nightledger.operators.positions import with_positions
 from nightledger.plans import bookings_sql, quality
+from nightledger.plans.facts import tenancy_facts
+from nightledger.plans.occupancy import monthly_occupancy
 from nightledger.plans.staging import stage_tenancies
+from portfolios import portfolio
 
 T_COLS = "_id string, roomId string, tenant_id string, checkInDate string, checkOutDate string, status string, updatedAt string"
 
@@ -240,3 +243,11 @@ def test_tenant_property_components_match_union_find(spark):
         tenants = [key for kind, key in nodes if kind == "tenant"]
         want |= {(t, min(tenants), len(tenants), len(nodes) - len(tenants)) for t in tenants}
     assert {tuple(r) for r in jobs.tenant_property_components(spark, folder).collect()} == want
+
+
+def test_monthly_occupancy_is_the_same_from_facts(spark):
+    properties, rooms, current = portfolio(spark, 8, 10, 300, 40)
+    rooms = rooms.union(rooms.limit(5))
+    stored = tenancy_facts(current, rooms, properties)
+    expected = monthly_occupancy(properties, rooms, current).collect()
+    assert expected and sorted(monthly_occupancy(properties, rooms, stored).collect()) == sorted(expected)
